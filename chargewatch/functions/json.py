@@ -9,7 +9,9 @@ are written as their JSON text).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -21,14 +23,13 @@ _BARE_NAN = r"(?<=^|[:\[,])(\s*)NaN(?=\s*(?:$|[,\]}]))"
 
 
 def parse_json_text(line: Column) -> Column:
-    """Parse a JSON text line to a Variant; null when it is not valid JSON.
+    """Parse JSON text whose bare ``NaN`` values are read as null.
 
-    Repeated object keys keep the last value (a session setting applied by
-    ``chargewatch.session.prepare``). A bare ``NaN`` value is read as null.
+    Used as the retry for lines the strict parser rejects. Repeated object
+    keys keep the last value (a session setting applied by
+    ``chargewatch.session.prepare``).
     """
-    first = F.try_parse_json(line)
-    retry = F.try_parse_json(F.regexp_replace(line, _BARE_NAN, "$1null"))
-    return F.when(first.isNotNull(), first).when(line.contains("NaN"), retry)
+    return F.try_parse_json(F.regexp_replace(line, _BARE_NAN, "$1null"))
 
 
 def sub(v: Column, path: str) -> Column:
@@ -58,44 +59,62 @@ def is_present(v: Column) -> Column:
     return v.isNotNull()
 
 
-def integral(v: Column, to: str = "bigint") -> Column:
+def integral(v: Column, to: str = "bigint", t: Column | None = None) -> Column:
     """Integral JSON number as ``to``; 50.0 counts, 50.5, '50' and true do not."""
-    t = json_type(v)
-    exact = F.try_variant_get(v, "$", "bigint")
+    t = json_type(v) if t is None else t
     d = F.try_variant_get(v, "$", "double")
-    whole = F.when(t.rlike(_INTEGRAL), exact).when(
+    whole = F.when(t.rlike(_INTEGRAL), F.try_variant_get(v, "$", "bigint")).when(
         t.rlike(_NUMBER) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e15)), d.cast("bigint")
     )
     return whole if to == "bigint" else whole.try_cast(to)
 
 
-def number(v: Column) -> Column:
+def number(v: Column, t: Column | None = None) -> Column:
     """A JSON number as double; anything else null. NaN becomes null."""
-    d = F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    t = json_type(v) if t is None else t
+    d = F.when(t.rlike(_NUMBER), F.try_variant_get(v, "$", "double"))
     return F.when(~F.isnan(d), d)
 
 
-def number_or_text(v: Column) -> Column:
+def number_or_text(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or text holding a number, as double; NaN becomes null."""
-    t = json_type(v)
+    t = json_type(v) if t is None else t
     d = F.when(t.rlike(_NUMBER), F.try_variant_get(v, "$", "double")).when(
         t == F.lit("STRING"), F.try_variant_get(v, "$", "string").try_cast("double")
     )
     return F.when(~F.isnan(d), d)
 
 
-def text(v: Column) -> Column:
+def text(v: Column, t: Column | None = None) -> Column:
     """A JSON string's value; numbers and booleans as their JSON text."""
-    t = json_type(v)
+    t = json_type(v) if t is None else t
     return F.when(t.rlike(r"^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"),
                   F.try_variant_get(v, "$", "string"))
 
 
-def boolean(v: Column) -> Column:
+def boolean(v: Column, t: Column | None = None) -> Column:
     """A JSON boolean; anything else null."""
-    return F.when(json_type(v) == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
+    t = json_type(v) if t is None else t
+    return F.when(t == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
 
 
-def raw_text(v: Column) -> Column:
+def raw_text(v: Column, t: Column | None = None) -> Column:
     """The value as text: a string's content, any other value as JSON."""
-    return F.when(json_type(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+    t = json_type(v) if t is None else t
+    return F.when(t == F.lit("STRING"), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+
+
+def extract(df: DataFrame, src: str, specs: list[tuple[str, str, Callable]], keep: list[str]) -> DataFrame:
+    """Typed fields of the Variant column ``src`` as stacked projections.
+
+    ``specs`` holds (output name, JSON path, converter) where a converter
+    takes the value's Variant and its JSON type name. Each path is looked
+    up once and each type computed once, in projections Spark keeps apart
+    (their expressions are used more than once), so generated code stays
+    small however many fields are read.
+    """
+    subs = df.select(*keep, *[F.try_variant_get(F.col(src), path, "variant").alias(f"_s{i}")
+                              for i, (_, path, _) in enumerate(specs)])
+    typed = subs.select("*", *[json_type(F.col(f"_s{i}")).alias(f"_t{i}") for i in range(len(specs))])
+    return typed.select(*keep, *[conv(F.col(f"_s{i}"), F.col(f"_t{i}")).alias(name)
+                                 for i, (name, _, conv) in enumerate(specs)])

@@ -3,7 +3,8 @@
 Stations: one row per object element of ``Connections`` (with its 0-based
 position), or one placeholder row with null connector fields when the list
 is missing, null, not a list or empty; a non-empty list without objects
-gives no row. Weather: one row per current-conditions record, or none when
+gives no row. Station-level fields are extracted once per record, before
+the explode. Weather: one row per current-conditions record, or none when
 the record's shape is wrong.
 """
 
@@ -15,67 +16,72 @@ from pyspark.sql import functions as F
 from chargewatch.functions import columns as C
 from chargewatch.functions import json as J
 
-_V = F.col("_v")
-
-
-def _date(v: Column) -> Column:
-    """A date field: ISO text to UTC whole seconds, anything else null."""
-    return F.when(J.json_type(v) == "STRING", C.iso_seconds(F.try_variant_get(v, "$", "string")))
-
-
-def station_fields(v: Column) -> list[Column]:
-    """The 22 station, operator and address columns of a record."""
-    def s(path: str) -> Column:
-        return J.sub(v, path)
-
-    return [
-        J.integral(s("$.ID")).alias("station_id"),
-        J.text(s("$.UUID")).alias("uuid"),
-        J.integral(s("$.OperatorID"), "int").alias("operator_id"),
-        J.text(s("$.OperatorInfo.Title")).alias("operator_name"),
-        J.integral(s("$.UsageTypeID"), "int").alias("usage_type_id"),
-        J.integral(s("$.StatusTypeID"), "int").alias("status_type_id"),
-        J.integral(s("$.NumberOfPoints"), "int").alias("number_of_points"),
-        J.boolean(s("$.IsRecentlyVerified")).alias("is_recently_verified"),
-        _date(s("$.DateCreated")).alias("date_created"),
-        _date(s("$.DateLastVerified")).alias("date_last_verified"),
-        _date(s("$.DateLastStatusUpdate")).alias("date_last_status_update"),
-        J.text(s("$.AddressInfo.Title")).alias("title"),
-        J.text(s("$.AddressInfo.AddressLine1")).alias("address_line1"),
-        J.text(s("$.AddressInfo.AddressLine2")).alias("address_line2"),
-        J.text(s("$.AddressInfo.Town")).alias("town"),
-        J.text(s("$.AddressInfo.StateOrProvince")).alias("state_or_province"),
-        J.text(s("$.AddressInfo.Postcode")).alias("postcode"),
-        J.integral(s("$.AddressInfo.CountryID"), "int").alias("country_id"),
-        J.text(s("$.AddressInfo.Country.ISOCode")).alias("country_iso_code"),
-        J.number_or_text(s("$.AddressInfo.Latitude")).alias("latitude"),
-        J.number_or_text(s("$.AddressInfo.Longitude")).alias("longitude"),
-        J.text(s("$.AddressInfo.RelatedURL")).alias("related_url"),
-    ]
-
-
-def connector_fields(c: Column) -> list[Column]:
-    """The 12 connector columns and the operational flag of one element."""
-    def s(path: str) -> Column:
-        return J.sub(c, path)
-
-    status = s("$.StatusTypeID")
-    is_fifty = J.is_number(status) & (F.try_variant_get(status, "$", "double") == F.lit(50.0))
-    return [
-        J.integral(s("$.ID")).alias("connection_id"),
-        J.integral(s("$.ConnectionTypeID"), "int").alias("connection_type_id"),
-        J.text(s("$.ConnectionType.FormalName")).alias("connection_type_name"),
-        J.integral(status, "int").alias("connection_status_type_id"),
-        J.integral(s("$.LevelID"), "int").alias("level_id"),
-        J.text(s("$.Level.Description")).alias("level_description"),
-        J.number_or_text(s("$.Amps")).alias("amps"),
-        J.number_or_text(s("$.Voltage")).alias("voltage"),
-        J.number_or_text(s("$.PowerKW")).alias("power_kw"),
-        J.integral(s("$.CurrentTypeID"), "int").alias("current_type_id"),
-        J.text(s("$.CurrentType.Description")).alias("current_type_description"),
-        J.integral(s("$.Quantity"), "int").alias("quantity"),
-        F.when(c.isNotNull(), F.coalesce(is_fifty, F.lit(False))).alias("is_operational"),
-    ]
+_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def _long(v: Column, t: Column) -> Column:
+    return J.integral(v, "bigint", t)
+
+
+def _int(v: Column, t: Column) -> Column:
+    return J.integral(v, "int", t)
+
+
+def _date(v: Column, t: Column) -> Column:
+    """ISO date-time text to UTC whole seconds; anything else null."""
+    return F.when(t == "STRING", C.iso_seconds(F.try_variant_get(v, "$", "string")))
+
+
+def _type(v: Column, t: Column) -> Column:
+    return t
+
+
+def _is_fifty(v: Column, t: Column) -> Column:
+    return F.coalesce(t.rlike(_NUMBER) & (F.try_variant_get(v, "$", "double") == F.lit(50.0)), F.lit(False))
+
+
+STATION_SPECS = [
+    ("station_id", "$.ID", _long),
+    ("uuid", "$.UUID", J.text),
+    ("operator_id", "$.OperatorID", _int),
+    ("operator_name", "$.OperatorInfo.Title", J.text),
+    ("usage_type_id", "$.UsageTypeID", _int),
+    ("status_type_id", "$.StatusTypeID", _int),
+    ("number_of_points", "$.NumberOfPoints", _int),
+    ("is_recently_verified", "$.IsRecentlyVerified", J.boolean),
+    ("date_created", "$.DateCreated", _date),
+    ("date_last_verified", "$.DateLastVerified", _date),
+    ("date_last_status_update", "$.DateLastStatusUpdate", _date),
+    ("title", "$.AddressInfo.Title", J.text),
+    ("address_line1", "$.AddressInfo.AddressLine1", J.text),
+    ("address_line2", "$.AddressInfo.AddressLine2", J.text),
+    ("town", "$.AddressInfo.Town", J.text),
+    ("state_or_province", "$.AddressInfo.StateOrProvince", J.text),
+    ("postcode", "$.AddressInfo.Postcode", J.text),
+    ("country_id", "$.AddressInfo.CountryID", _int),
+    ("country_iso_code", "$.AddressInfo.Country.ISOCode", J.text),
+    ("latitude", "$.AddressInfo.Latitude", J.number_or_text),
+    ("longitude", "$.AddressInfo.Longitude", J.number_or_text),
+    ("related_url", "$.AddressInfo.RelatedURL", J.text),
+]
+STATION_NAMES = [n for n, _, _ in STATION_SPECS]
+
+CONNECTOR_SPECS = [
+    ("connection_id", "$.ID", _long),
+    ("connection_type_id", "$.ConnectionTypeID", _int),
+    ("connection_type_name", "$.ConnectionType.FormalName", J.text),
+    ("connection_status_type_id", "$.StatusTypeID", _int),
+    ("level_id", "$.LevelID", _int),
+    ("level_description", "$.Level.Description", J.text),
+    ("amps", "$.Amps", J.number_or_text),
+    ("voltage", "$.Voltage", J.number_or_text),
+    ("power_kw", "$.PowerKW", J.number_or_text),
+    ("current_type_id", "$.CurrentTypeID", _int),
+    ("current_type_description", "$.CurrentType.Description", J.text),
+    ("quantity", "$.Quantity", _int),
+    ("_status_is_50", "$.StatusTypeID", _is_fifty),
+]
+CONNECTOR_NAMES = [n for n, _, _ in CONNECTOR_SPECS if not n.startswith("_")]
 
 
 def connector_elements(v: Column) -> Column:
@@ -87,12 +93,6 @@ def connector_elements(v: Column) -> Column:
     return F.when(conns.isNull() | (F.size(conns) == 0), placeholder).otherwise(objects)
 
 
-def explode_connectors(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per connector element: ``keep`` columns, ``_v`` and ``_e`` (i, c)."""
-    keep = keep if keep is not None else ["file_path", "line_no", "landed_at"]
-    return recs.select(*keep, "_v", F.explode(connector_elements(_V)).alias("_e"))
-
-
 def station_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten station records to connector rows with every Silver field.
 
@@ -101,20 +101,42 @@ def station_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     negative.
     """
     keep = keep if keep is not None else ["file_path", "line_no", "landed_at"]
-    rows = explode_connectors(recs, keep)
-    c = F.col("_e")["c"]
-    flat = rows.select(*keep, F.col("_e")["i"].alias("element_index"), *station_fields(_V), *connector_fields(c))
+    stations = J.extract(recs, "_v", STATION_SPECS, keep + ["_v"])
+    exploded = stations.select(*keep, *STATION_NAMES, F.explode(connector_elements(F.col("_v"))).alias("_e"))
+    exploded = exploded.select(*keep, *STATION_NAMES, F.col("_e")["i"].alias("element_index"),
+                               F.col("_e")["c"].alias("_c"))
+    flat = J.extract(exploded, "_c", CONNECTOR_SPECS, keep + ["element_index"] + STATION_NAMES + ["_c"])
+    is_operational = F.when(F.col("_c").isNotNull(), F.col("_status_is_50"))
     flagged = (F.col("station_id").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
                | F.coalesce(F.col("power_kw") < 0, F.lit(False)))
-    return flat.withColumns({
-        "lat_round": C.geo_zone("latitude"),
-        "lon_round": C.geo_zone("longitude"),
-        "data_quality_error": flagged,
-    })
+    return flat.select(
+        *keep, "element_index", *STATION_NAMES, *CONNECTOR_NAMES,
+        is_operational.alias("is_operational"),
+        C.geo_zone("latitude").alias("lat_round"),
+        C.geo_zone("longitude").alias("lon_round"),
+        flagged.alias("data_quality_error"),
+    )
 
 
 # ------------------------------------------------------------------ weather
 
+WEATHER_SPECS = [
+    ("_t_main", "$.main", _type),
+    ("_t_wind", "$.wind", _type),
+    ("_t_list", "$.weather", _type),
+    ("_t_first", "$.weather[0]", _type),
+    ("_t_temp", "$.main.temp", _type),
+    ("lat_round", "$._lat_round", J.number_or_text),
+    ("lon_round", "$._lon_round", J.number_or_text),
+    ("_temp", "$.main.temp", J.number),
+    ("condition", "$.weather[0].main", J.text),
+    ("condition_description", "$.weather[0].description", J.text),
+    ("wind_speed", "$.wind.speed", J.number),
+    ("humidity", "$.main.humidity", J.number),
+    ("_ingested", "$._ingested_at", J.text),
+]
+
+
 def weather_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten current-conditions records; malformed records are skipped.
 
@@ -124,26 +146,21 @@ def weather_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     zone key are dropped.
     """
     keep = keep if keep is not None else ["file_path", "line_no", "landed_at"]
-    v = _V
-    main, wind, wlist = J.sub(v, "$.main"), J.sub(v, "$.wind"), J.sub(v, "$.weather")
-    first = J.sub(v, "$.weather[0]")
-    temp = J.sub(v, "$.main.temp")
-    bad = ((J.is_present(main) & ~J.is_object(main)) | (J.is_present(wind) & ~J.is_object(wind))
-           | (J.is_present(wlist) & ~J.is_array(wlist))
-           | (J.is_array(wlist) & (F.size(F.try_variant_get(v, "$.weather", "array<variant>")) > 0)
-              & ~J.is_object(first))
-           | (J.is_present(temp) & ~J.is_number(temp)))
-    t = J.number(temp)
-    out = recs.where(~bad).select(
-        *keep,
-        J.number_or_text(J.sub(v, "$._lat_round")).alias("lat_round"),
-        J.number_or_text(J.sub(v, "$._lon_round")).alias("lon_round"),
+    f = J.extract(recs, "_v", WEATHER_SPECS, keep)
+
+    def not_object(t: str) -> Column:
+        return F.col(t).isNotNull() & (F.substring(F.col(t), 1, 6) != "OBJECT")
+
+    bad = (not_object("_t_main") | not_object("_t_wind")
+           | (F.col("_t_list").isNotNull() & (F.substring(F.col("_t_list"), 1, 5) != "ARRAY"))
+           | (F.substring(F.col("_t_list"), 1, 5) == "ARRAY") & not_object("_t_first")
+           | (F.col("_t_temp").isNotNull() & ~F.col("_t_temp").rlike(_NUMBER)))
+    t = F.col("_temp")
+    out = f.where(~F.coalesce(bad, F.lit(False))).select(
+        *keep, "lat_round", "lon_round",
         F.bround(t, 2).alias("temperature_c"),
         F.bround(t * F.lit(9.0) / F.lit(5.0) + F.lit(32.0), 2).alias("temperature_f"),
-        J.text(J.sub(first, "$.main")).alias("condition"),
-        J.text(J.sub(first, "$.description")).alias("condition_description"),
-        J.number(J.sub(v, "$.wind.speed")).alias("wind_speed"),
-        J.number(J.sub(v, "$.main.humidity")).alias("humidity"),
-        C.iso_instant(J.text(J.sub(v, "$._ingested_at"))).alias("ingested_at"),
+        "condition", "condition_description", "wind_speed", "humidity",
+        C.iso_instant(F.col("_ingested")).alias("ingested_at"),
     )
     return out.where(F.col("lat_round").isNotNull() & F.col("lon_round").isNotNull())

@@ -23,7 +23,7 @@ from chargewatch.config import DEFAULT_RUN_TS, utc
 from chargewatch.functions import columns as C
 from chargewatch.functions import json as J
 from chargewatch.operators.dedup import latest_per_key
-from chargewatch.operators.flatten import station_rows, weather_rows, explode_connectors
+from chargewatch.operators.flatten import station_rows, weather_rows
 from chargewatch.session import prepare, work_dir
 from chargewatch.sources import bronze
 from chargewatch.sources.tables import read_table

@@ -17,32 +17,42 @@ from chargewatch.session import prepare
 LINE_COLUMNS = ["file_path", "line_no", "landed_at", "line"]
 
 
-def _parsed(line: Column) -> Column:
-    """Variant of a line, null unless the whole line is one JSON value.
-
-    The Variant parser stops after the first value, so an object or array
-    must also end the line.
-    """
-    v = J.parse_json_text(line)
-    tail = F.rtrim(line)
-    whole = (~J.is_object(v) | tail.endswith("}")) & (~J.is_array(v) | tail.endswith("]"))
-    return F.when(whole, v)
-
-
 def classify(lines: DataFrame) -> DataFrame:
-    """Add ``_v`` (parsed Variant or null) and ``line_kind`` to landed lines."""
-    blank = F.col("line").isNull() | F.col("line").rlike(r"^\s*$")
-    with_v = lines.withColumn("_v", F.when(~blank, _parsed(F.col("line"))))
+    """Add ``_v`` (parsed Variant or null) and ``line_kind`` to landed lines.
+
+    Each line is parsed once: the strict parse and the bare-``NaN`` retry are
+    separate projected columns, each used more than once, so the optimizer
+    keeps them as single evaluations. The top-level kind comes from the
+    line's first and last characters, which for a line that parses tell an
+    object from an array or scalar; the Variant parser stops after the first
+    value, so an object or array must also end the line.
+    """
+    line = F.col("line")
+    blank = line.isNull() | line.rlike(r"^\s*$")
+    first = lines.withColumn("_v0", F.when(~blank, F.try_parse_json(line)))
+    retry = F.when(F.col("_v0").isNull() & ~blank & line.contains("NaN"), J.parse_json_text(line))
+    parsed = first.withColumn("_v", F.coalesce(F.col("_v0"), retry)).drop("_v0")
+    opens_obj, opens_arr = line.rlike(r"^\s*\{"), line.rlike(r"^\s*\[")
+    closes_obj, closes_arr = line.rlike(r"\}\s*$"), line.rlike(r"\]\s*$")
     kind = (F.when(blank, F.lit("blank"))
             .when(F.col("_v").isNull(), F.lit("unparsable"))
-            .when(J.is_object(F.col("_v")), F.lit("record"))
+            .when(opens_obj & closes_obj, F.lit("record"))
+            .when(opens_obj | (opens_arr & ~closes_arr), F.lit("unparsable"))
             .otherwise(F.lit("non_object")))
-    return with_v.withColumn("line_kind", kind)
+    return parsed.withColumn("line_kind", kind)
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Lines that parse as JSON objects, with their Variant in ``_v``."""
-    return classify(lines).where(F.col("line_kind") == "record").drop("line_kind")
+    """Lines that parse as JSON objects, with their Variant in ``_v``.
+
+    Records are emitted by a generator rather than a filter: filters are
+    never pushed below a generator, so later predicates on record fields
+    cannot copy the JSON parse into a pushed-down filter.
+    """
+    cls = classify(lines)
+    keep = [c for c in lines.columns if c != "line"]
+    one = F.when(F.col("line_kind") == "record", F.array(F.col("_v")))
+    return cls.select(*keep, F.explode(one).alias("_v"))
 
 
 def scan_audit(lines: DataFrame) -> DataFrame:
