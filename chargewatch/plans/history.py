@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargewatch import schemas
@@ -16,8 +16,10 @@ from chargewatch.functions import columns as C
 from chargewatch.plans.gold import history_rows
 from chargewatch.sources.tables import read_table
 
-_BAND_RANK = F.when(F.col("risk_band") == "High", 3).when(F.col("risk_band") == "Medium", 2).when(
-    F.col("risk_band") == "Low", 1).otherwise(0)
+def band_rank() -> Column:
+    """High over Medium over Low; unknown bands rank lowest."""
+    b = F.col("risk_band")
+    return F.when(b == "High", 3).when(b == "Medium", 2).when(b == "Low", 1).otherwise(0)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def outage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def band_transitions(history: DataFrame) -> DataFrame:
     rows = distinct_history(history).where(F.col("connection_id").isNotNull())
     per_run = rows.groupBy("station_id", "connection_id", "scored_at").agg(
-        F.max_by("risk_band", _BAND_RANK).alias("band"))
+        F.max_by("risk_band", band_rank()).alias("band"))
     w = Window.partitionBy("station_id", "connection_id").orderBy("scored_at")
     pairs = per_run.select(F.col("band").alias("from_band"), F.lead("band").over(w).alias("to_band"),
                            F.lead("scored_at").over(w).alias("_next"))

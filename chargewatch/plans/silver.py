@@ -30,19 +30,16 @@ from chargewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SILVER_EV_ORDER = [
-    F.col("date_last_status_update").desc_nulls_last(),
-    F.col("landed_at").desc_nulls_last(),
-    F.col("file_path").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-    F.col("element_index").desc_nulls_last(),
-]
-SILVER_WEATHER_ORDER = [
-    F.col("ingested_at").desc_nulls_last(),
-    F.col("landed_at").desc_nulls_last(),
-    F.col("file_path").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-]
+def station_order() -> list[Column]:
+    """Newest status date first (nulls oldest); ties to the later landing."""
+    return [F.col(c).desc_nulls_last()
+            for c in ("date_last_status_update", "landed_at", "file_path", "line_no", "element_index")]
+
+
+def weather_order() -> list[Column]:
+    """Newest reading first (nulls oldest); ties to the later landing."""
+    return [F.col(c).desc_nulls_last() for c in ("ingested_at", "landed_at", "file_path", "line_no")]
+
 STATION_KEY = ["station_id", "connection_id"]
 ZONE_KEY = ["lat_round", "lon_round"]
 
@@ -56,7 +53,7 @@ def _ts(run_ts: dt.datetime) -> Column:
 def station_snapshot(station_lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The Silver station snapshot: one row per (station_id, connection_id)."""
     rows = station_rows(bronze.records(station_lines))
-    newest = latest_per_key(rows, STATION_KEY, SILVER_EV_ORDER)
+    newest = latest_per_key(rows, STATION_KEY, station_order())
     stamped = newest.withColumns({
         "valid_from": _ts(run_ts),
         "valid_to": F.lit(None).cast("timestamp"),
@@ -68,7 +65,7 @@ def station_snapshot(station_lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN
 def weather_snapshot(weather_lines: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The Silver weather snapshot: the newest reading per zone."""
     rows = weather_rows(bronze.records(weather_lines))
-    newest = latest_per_key(rows, ZONE_KEY, SILVER_WEATHER_ORDER)
+    newest = latest_per_key(rows, ZONE_KEY, weather_order())
     return newest.withColumn("processed_at", _ts(run_ts)).select(*schemas.WEATHER_NAMES)
 
 
@@ -285,7 +282,7 @@ def build_station_silver(spark: SparkSession, station_lines: DataFrame, silver_r
     pre = Observation("silver_ev_rows")
     rows = rows.observe(pre, F.count(F.lit(1)).alias("rows_flattened"),
                         F.count_if(F.col("data_quality_error")).alias("rows_flagged"))
-    newest = latest_per_key(rows, STATION_KEY, SILVER_EV_ORDER).withColumns({
+    newest = latest_per_key(rows, STATION_KEY, station_order()).withColumns({
         "valid_from": _ts(run_ts), "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
     post = Observation("silver_ev_written")
     write_snapshot(newest.select(*schemas.EV_NAMES), f"{silver_root}/ev_stations", run_ts, observation=post)
@@ -305,7 +302,7 @@ def build_weather_silver(spark: SparkSession, weather_lines: DataFrame, silver_r
     rows = weather_rows(recs)
     mid = Observation("silver_weather_rows")
     rows = rows.observe(mid, F.count(F.lit(1)).alias("rows"))
-    newest = latest_per_key(rows, ZONE_KEY, SILVER_WEATHER_ORDER).withColumn("processed_at", _ts(run_ts))
+    newest = latest_per_key(rows, ZONE_KEY, weather_order()).withColumn("processed_at", _ts(run_ts))
     post = Observation("silver_weather_written")
     write_snapshot(newest.select(*schemas.WEATHER_NAMES), f"{silver_root}/weather", run_ts, observation=post)
     log.info("silver weather: records=%s kept=%s written=%s", pre.get.get("records"), mid.get.get("rows"),

@@ -42,7 +42,7 @@ def classify(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("line_kind", kind)
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Lines that parse as JSON objects, with their Variant in ``_v``.
 
     Records are emitted by a generator rather than a filter: filters are
@@ -50,7 +50,7 @@ def records(lines: DataFrame) -> DataFrame:
     cannot copy the JSON parse into a pushed-down filter.
     """
     cls = classify(lines)
-    keep = [c for c in lines.columns if c != "line"]
+    keep = [c for c in lines.columns if keep_line or c != "line"]
     one = F.when(F.col("line_kind") == "record", F.array(F.col("_v")))
     return cls.select(*keep, F.explode(one).alias("_v"))
 
