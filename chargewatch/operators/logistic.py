@@ -1,0 +1,64 @@
+"""Unregularised logistic regression by Newton's method on Spark aggregates.
+
+Rows are first collapsed to binomial cells (one per distinct feature
+vector, with trials and successes), which Spark aggregates partially on
+the map side. Each Newton step is then one aggregation of the gradient and
+the Hessian over the cells; only those k + k(k+1)/2 sums reach the driver,
+which solves the k-by-k system. The maximum-likelihood estimate does not
+exist under (quasi-)complete separation; that is detected and reported.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class SeparationError(RuntimeError):
+    """The likelihood has no maximum (separated or degenerate data)."""
+
+
+def binomial_cells(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Distinct feature vectors with trial and success counts."""
+    return df.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_k"))
+
+
+def fit_logistic(cells: DataFrame, features: list[str], max_iter: int = 100, tol: float = 1e-10,
+                 max_coef: float = 30.0) -> tuple[np.ndarray, int]:
+    """Coefficients (intercept first) and the number of rows behind the cells."""
+    k = len(features) + 1
+    x = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
+    beta = np.zeros(k)
+    total = cells.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        raise SeparationError("no rows to fit")
+    prev_ll = -np.inf
+    for _ in range(max_iter):
+        eta = x[0] * float(beta[0])
+        for j in range(1, k):
+            eta = eta + x[j] * float(beta[j])
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        n, y = F.col("_n").cast("double"), F.col("_k").cast("double")
+        w = n * p * (F.lit(1.0) - p)
+        aggs = [F.sum((y - n * p) * x[j]).alias(f"g{j}") for j in range(k)]
+        aggs += [F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+        ll = y * F.log(F.greatest(p, F.lit(1e-300))) + (n - y) * F.log(F.greatest(F.lit(1.0) - p, F.lit(1e-300)))
+        aggs.append(F.sum(ll).alias("ll"))
+        r = cells.agg(*aggs).first()
+        g = np.array([r[f"g{j}"] for j in range(k)])
+        h = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                h[i, j] = h[j, i] = r[f"h{i}_{j}"]
+        if np.linalg.cond(h) > 1e12:
+            raise SeparationError("information matrix is singular: a feature is constant or collinear, "
+                                  "or the classes are separated")
+        step = np.linalg.solve(h, g)
+        beta = beta + step
+        if np.max(np.abs(beta)) > max_coef:
+            raise SeparationError("coefficients diverge: the classes are separated")
+        if np.max(np.abs(step)) < tol or abs(r["ll"] - prev_ll) < tol * max(1.0, abs(r["ll"])):
+            return beta, int(total)
+        prev_ll = r["ll"]
+    raise SeparationError("Newton iterations did not converge")

@@ -16,7 +16,7 @@ from chargewatch import schemas
 from chargewatch.config import DEFAULT_RUN_TS, RunConfig, utc
 from chargewatch.plans.gold import GoldBuild
 from chargewatch.session import prepare, work_dir
-from chargewatch.sources.tables import table_path
+from chargewatch.sources.tables import read_table, table_path
 
 NOT_NULL = {
     "stg_ev": ["station_id", "latitude", "longitude", "lat_round", "lon_round"],
@@ -78,7 +78,8 @@ def gold_checks_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
                     out_dir: str | None = None) -> DataFrame:
     """Build the Gold models, then run the 25 declared checks over them."""
     prepare(spark)
-    build = GoldBuild(spark, tables_dir, out_dir or work_dir(spark, "gold"), RunConfig(run_ts=utc(run_ts)),
+    ev, weather = read_table(spark, tables_dir, "ev_stations"), read_table(spark, tables_dir, "weather")
+    build = GoldBuild(spark, ev, weather, out_dir or work_dir(spark, "gold"), RunConfig(run_ts=utc(run_ts)),
                       history_base=table_path(tables_dir, "fact_station_status"))
     build.build()
     return run_checks(build.models())

@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch import schemas
 from chargewatch.config import DEFAULT_RUN_TS, RunConfig, utc
 from chargewatch.functions import columns as C
 from chargewatch.operators.dedup import latest_per_key
-from chargewatch.session import prepare, work_dir
+from chargewatch.session import path_exists, prepare, work_dir
 from chargewatch.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -110,19 +110,15 @@ class StatusHistory:
         self.append_path = append_path
 
     def _appended(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.append_path)
-        except Exception:  # the append folder does not exist before the first run
+        if not path_exists(self.spark, self.append_path):
             return None
+        df = self.spark.read.parquet(self.append_path)
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.HISTORY_COLUMNS])
 
     def read(self) -> DataFrame:
         parts = []
-        if self.base_path:
-            try:
-                parts.append(history_rows(self.spark.read.parquet(self.base_path)))
-            except Exception:  # a missing base table is an empty history
-                pass
+        if self.base_path and path_exists(self.spark, self.base_path):
+            parts.append(history_rows(self.spark.read.parquet(self.base_path)))
         appended = self._appended()
         if appended is not None:
             parts.append(appended)
@@ -151,8 +147,6 @@ class StatusHistory:
         rows = history_rows(fct).where(F.col("scored_at") > F.lit(latest).cast("timestamp")) if latest else history_rows(fct)
         rows = rows.withColumn("scored_date", F.to_date("scored_at"))
         counter = F.count(F.lit(1)).alias("n")
-        from pyspark.sql import Observation
-
         obs = Observation("history_append")
         rows.observe(obs, counter).write.mode("append").partitionBy("scored_date").parquet(self.append_path)
         added = obs.get.get("n", 0)
@@ -218,10 +212,10 @@ def history_append(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = D
 class GoldBuild:
     """Publishes all Gold models for one run, in dependency order."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, cfg: RunConfig = RunConfig(),
-                 history_base: str | None = None):
+    def __init__(self, spark: SparkSession, ev: DataFrame, weather: DataFrame, out_dir: str,
+                 cfg: RunConfig = RunConfig(), history_base: str | None = None):
         self.spark = prepare(spark)
-        self.tables_dir = tables_dir
+        self.ev, self.weather = ev, weather
         self.out_dir = out_dir.rstrip("/")
         self.cfg = cfg
         self.history = StatusHistory(spark, history_base, f"{self.out_dir}/fact_station_status_runs")
@@ -231,7 +225,7 @@ class GoldBuild:
 
     def build(self) -> list[tuple[str, str, int]]:
         spark, cfg = self.spark, self.cfg
-        ev, weather = _inputs(spark, self.tables_dir)
+        ev, weather = self.ev, self.weather
         stg_e, stg_w = staging_stations(ev), staging_weather(weather)
         stg_e.createOrReplaceTempView("stg_ev")
         stg_w.createOrReplaceTempView("stg_weather")
@@ -258,7 +252,8 @@ def gold_models_build(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     """Build every Gold model in order and report (model, kind, row_count)."""
     prepare(spark)
     out = out_dir or work_dir(spark, "gold")
-    build = GoldBuild(spark, tables_dir, out, RunConfig(run_ts=utc(run_ts)),
+    ev, weather = _inputs(spark, tables_dir)
+    build = GoldBuild(spark, ev, weather, out, RunConfig(run_ts=utc(run_ts)),
                       history_base=table_path(tables_dir, "fact_station_status"))
     counts = build.build()
     return spark.createDataFrame(counts, "model string, kind string, row_count bigint")

@@ -24,7 +24,7 @@ from chargewatch.functions import columns as C
 from chargewatch.functions import json as J
 from chargewatch.operators.dedup import latest_per_key
 from chargewatch.operators.flatten import station_rows, weather_rows
-from chargewatch.session import prepare, work_dir
+from chargewatch.session import path_exists, prepare, work_dir
 from chargewatch.sources import bronze
 from chargewatch.sources.tables import read_table
 
@@ -259,13 +259,12 @@ def write_snapshot(df: DataFrame, root: str, run_ts: dt.datetime, fmt: str = "pa
 def read_snapshot(spark: SparkSession, root: str, run_ts: dt.datetime, schema_ddl: str,
                   fmt: str = "parquet") -> DataFrame:
     """Read one date's snapshot back (empty with ``schema_ddl`` if none exists)."""
-    day = utc(run_ts).strftime("%Y-%m-%d")
-    try:
-        if fmt == "json":
-            return spark.read.schema(schema_ddl).json(f"{root.rstrip('/')}/snapshot_date={day}")
-        return spark.read.parquet(f"{root.rstrip('/')}/snapshot_date={day}")
-    except Exception:  # no snapshot for that date yet
+    path = f"{root.rstrip('/')}/snapshot_date={utc(run_ts):%Y-%m-%d}"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema_ddl)
+    if fmt == "json":
+        return spark.read.schema(schema_ddl).json(path)
+    return spark.read.parquet(path)
 
 
 SILVER_EV_DDL = ", ".join(
@@ -402,3 +401,59 @@ def bronze_scan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file of both feeds: records, blank, unparsable, non-object lines."""
     lines = _lines(spark, tables_dir, "station_lines").unionByName(_lines(spark, tables_dir, "weather_lines"))
     return bronze.scan_audit(lines)
+
+
+# ------------------------------------------------------- failed lookups
+
+def missed_zones(weather_lines: DataFrame) -> DataFrame:
+    """Per landed weather file, the zones seen in earlier files but absent from it.
+
+    Output-sensitive: files are numbered by landing time (one row per file,
+    so the numbering window is bounded by the file count), each zone's
+    present file numbers are ordered, and only the gaps between them (and
+    after the last) are expanded with ``sequence``; no files-by-zones
+    product is formed.
+    """
+    recs = bronze.records(weather_lines)
+    v = F.col("_v")
+    seen = recs.select("file_path", "landed_at", J.number(J.sub(v, "$._lat_round")).alias("lat_round"),
+                       J.number(J.sub(v, "$._lon_round")).alias("lon_round"))
+    seen = seen.dropna(subset=["lat_round", "lon_round"]).distinct()
+    files = weather_lines.select("file_path", "landed_at").distinct()
+    files = files.withColumn("k", F.dense_rank().over(Window.orderBy("landed_at")))
+    last_k = files.agg(F.max("k").alias("last_k"))
+    present = seen.join(files.select("file_path", "k"), "file_path")
+    zone_k = present.select("lat_round", "lon_round", "k").distinct()
+    w = Window.partitionBy("lat_round", "lon_round").orderBy("k")
+    gaps = zone_k.withColumn("next_k", F.lead("k").over(w)).crossJoin(F.broadcast(last_k))
+    gaps = gaps.withColumn("_end", F.coalesce(F.col("next_k") - 1, F.col("last_k")))
+    missing_k = gaps.where(F.col("_end") > F.col("k")).select(
+        "lat_round", "lon_round", F.explode(F.sequence(F.col("k") + 1, F.col("_end"))).alias("k"))
+    between = missing_k.join(files, "k").select("file_path", "landed_at", "lat_round", "lon_round")
+    # files sharing a landing time with a file that has the zone, after the zone's first landing
+    first_k = zone_k.groupBy("lat_round", "lon_round").agg(F.min("k").alias("first_k"))
+    tied = zone_k.join(first_k, ["lat_round", "lon_round"]).where(F.col("k") > F.col("first_k")).join(files, "k")
+    tied = tied.join(present.select("file_path", "lat_round", "lon_round"),
+                     ["file_path", "lat_round", "lon_round"], "left_anti")
+    return between.unionByName(tied.select("file_path", "landed_at", "lat_round", "lon_round"))
+
+
+FAILED_WEATHER_ZONES_SQL = """
+WITH recs AS (
+  SELECT file_path, landed_at, try_cast(json_extract(line, '$._lat_round') AS DOUBLE) AS lat_round,
+         try_cast(json_extract(line, '$._lon_round') AS DOUBLE) AS lon_round,
+         json_type(json_extract(line, '$._lat_round')) AS tla, json_type(json_extract(line, '$._lon_round')) AS tlo
+  FROM weather_lines WHERE try(json_valid(line)) AND try(json_type(line::JSON)) = 'OBJECT'),
+seen AS (SELECT DISTINCT file_path, landed_at, lat_round, lon_round FROM recs
+         WHERE tla IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND tlo IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+files AS (SELECT DISTINCT file_path, landed_at FROM weather_lines),
+zones AS (SELECT lat_round, lon_round, min(landed_at) AS first_at FROM seen GROUP BY lat_round, lon_round)
+SELECT f.file_path, f.landed_at, z.lat_round, z.lon_round
+FROM files f JOIN zones z ON z.first_at < f.landed_at
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.file_path = f.file_path AND s.lat_round = z.lat_round
+                  AND s.lon_round = z.lon_round)"""
+
+
+def failed_weather_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather run, zones known from earlier runs that got no reading."""
+    return missed_zones(_lines(spark, tables_dir, "weather_lines"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import DEFAULT_RUN_TS, utc
 from chargewatch.functions import columns as C
-from chargewatch.session import prepare
+from chargewatch.session import path_exists, prepare
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +81,9 @@ class RunLog:
     def read(self) -> DataFrame:
         parts = []
         for path in (self.base_path, self.append_path):
-            if not path:
-                continue
-            try:
-                df = self.spark.read.parquet(path)
-            except Exception:  # nothing logged there yet
+            if not path or not path_exists(self.spark, path):
                 continue
+            df = self.spark.read.parquet(path)
             parts.append(df.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RUN_LOG_DDL.split(", ")]))
         if not parts:
             return self.spark.createDataFrame([], RUN_LOG_DDL)
