@@ -204,7 +204,7 @@ def history_append(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = D
     """
     prepare(spark)
     history = StatusHistory(spark, table_path(tables_dir, "fact_station_status"),
-                            history_dir or work_dir(spark, "history"))
+                            history_dir or f"{work_dir(spark, 'history')}/fact_station_status_runs")
     history.append(risk_fact(spark, tables_dir, RunConfig(run_ts=utc(run_ts))), utc(run_ts))
     return history.read()
 

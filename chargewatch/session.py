@@ -23,11 +23,20 @@ _SETTINGS = {
 }
 
 
+_PREPARED: set[int] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job relies on; returns the session."""
+    """Apply the session settings every job relies on; returns the session.
+
+    Settings are applied once per session; later calls cost nothing.
+    """
+    key_id = id(spark._jsparkSession)
+    if key_id in _PREPARED:
+        return spark
     for key, value in _SETTINGS.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
+    _PREPARED.add(key_id)
     return spark
 
 
