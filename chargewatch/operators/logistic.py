@@ -24,9 +24,51 @@ def binomial_cells(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_k"))
 
 
+LOCAL_CELL_LIMIT = 100_000
+
+
+def newton_local(x: np.ndarray, n: np.ndarray, y: np.ndarray, max_iter: int = 100, tol: float = 1e-10,
+                 max_coef: float = 30.0) -> np.ndarray:
+    """Newton's method on binomial cells held in memory (x includes the intercept column)."""
+    beta = np.zeros(x.shape[1])
+    prev_ll = -np.inf
+    for _ in range(max_iter):
+        p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        g = x.T @ (y - n * p)
+        h = (x * (n * p * (1 - p))[:, None]).T @ x
+        ll = float(np.sum(y * np.log(np.maximum(p, 1e-300)) + (n - y) * np.log(np.maximum(1 - p, 1e-300))))
+        _check(h)
+        step = np.linalg.solve(h, g)
+        beta = beta + step
+        if np.max(np.abs(beta)) > max_coef:
+            raise SeparationError("coefficients diverge: the classes are separated")
+        if np.max(np.abs(step)) < tol or abs(ll - prev_ll) < tol * max(1.0, abs(ll)):
+            return beta
+        prev_ll = ll
+    raise SeparationError("Newton iterations did not converge")
+
+
+def _check(h: np.ndarray) -> None:
+    if np.linalg.cond(h) > 1e12:
+        raise SeparationError("information matrix is singular: a feature is constant or collinear, "
+                              "or the classes are separated")
+
+
 def fit_logistic(cells: DataFrame, features: list[str], max_iter: int = 100, tol: float = 1e-10,
                  max_coef: float = 30.0) -> tuple[np.ndarray, int]:
-    """Coefficients (intercept first) and the number of rows behind the cells."""
+    """Coefficients (intercept first) and the number of rows behind the cells.
+
+    When the cells are few (checked against ``LOCAL_CELL_LIMIT``) they are
+    collected and solved in memory; otherwise each Newton step is one Spark
+    aggregation over the cells.
+    """
+    n_cells = cells.limit(LOCAL_CELL_LIMIT + 1).count()
+    if 0 < n_cells <= LOCAL_CELL_LIMIT:
+        rows = cells.select(*[F.col(f).cast("double") for f in features], "_n", "_k").collect()
+        arr = np.array([[float(v) for v in r] for r in rows])
+        x = np.hstack([np.ones((len(arr), 1)), arr[:, : len(features)]])
+        beta = newton_local(x, arr[:, -2], arr[:, -1], max_iter, tol, max_coef)
+        return beta, int(arr[:, -2].sum())
     k = len(features) + 1
     x = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
     beta = np.zeros(k)
@@ -51,9 +93,7 @@ def fit_logistic(cells: DataFrame, features: list[str], max_iter: int = 100, tol
         for i in range(k):
             for j in range(i, k):
                 h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        if np.linalg.cond(h) > 1e12:
-            raise SeparationError("information matrix is singular: a feature is constant or collinear, "
-                                  "or the classes are separated")
+        _check(h)
         step = np.linalg.solve(h, g)
         beta = beta + step
         if np.max(np.abs(beta)) > max_coef:

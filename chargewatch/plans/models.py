@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,11 +91,13 @@ def predict_outages(history: DataFrame) -> DataFrame:
     train = runs.where(F.col("scored_at") < F.col("_latest"))
     score = runs.where(F.col("scored_at") == F.col("_latest"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.001, maxIter=100).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.001, maxIter=50, tol=1e-6).fit(
         assembler.transform(train))
-    scored = model.transform(assembler.transform(score))
-    return scored.select("station_id", "connection_id",
-                         vector_to_array("probability")[1].alias("p_offline"))
+    eta = F.lit(float(model.intercept))
+    for name, coef in zip(FEATURES, model.coefficients.toArray()):
+        eta = eta + F.col(name).cast("double") * F.lit(float(coef))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return score.select("station_id", "connection_id", p.alias("p_offline"))
 
 
 def outage_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,21 @@ from chargewatch.session import prepare
 LINE_COLUMNS = ["file_path", "line_no", "landed_at", "line"]
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread landed lines over the session's cores before the JSON parse.
+
+    A landed table written as a few large row groups scans as a few tasks,
+    which would leave the parse (the costliest step) on a few cores. Only
+    then are lines dealt round-robin to ``defaultParallelism`` partitions; a
+    scan that already has that many partitions (any large input) is left
+    as it is, so no shuffle is added at scale.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed Variant or null) and ``line_kind`` to landed lines.
 
@@ -29,7 +44,7 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     blank = line.isNull() | line.rlike(r"^\s*$")
-    first = lines.withColumn("_v0", F.when(~blank, F.try_parse_json(line)))
+    first = spread(lines).withColumn("_v0", F.when(~blank, F.try_parse_json(line)))
     retry = F.when(F.col("_v0").isNull() & ~blank & line.contains("NaN"), J.parse_json_text(line))
     parsed = first.withColumn("_v", F.coalesce(F.col("_v0"), retry)).drop("_v0")
     opens_obj, opens_arr = line.rlike(r"^\s*\{"), line.rlike(r"^\s*\[")
