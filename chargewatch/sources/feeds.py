@@ -185,7 +185,9 @@ def land_station_fetch(spark: SparkSession, pages: DataFrame, bronze_root: str,
     """Cut fetched pages, land the records in Bronze, then advance the bookmark.
 
     Data is written before state: the run row that moves the bookmark is
-    appended only after a non-empty landing; an empty fetch writes nothing.
+    appended only after a non-empty, complete landing; an empty fetch writes
+    nothing, and a fetch that failed part-way lands the pages before the
+    failure but logs the run as failed, so the bookmark stays.
     A truncated fetch is reported so the caller can raise the cap.
     """
     prepare(spark)
@@ -201,7 +203,8 @@ def land_station_fetch(spark: SparkSession, pages: DataFrame, bronze_root: str,
         return FetchResult(spark.createDataFrame([], PAGE_DDL), 0, False, failed)
     out = bronze_dir(bronze_root, "ev_stations", run_ts)
     records.orderBy("page_offset", "position").select("record").coalesce(1).write.mode("overwrite").text(out)
-    run_log.record("ev_stations", run_ts, "truncated" if truncated else "success", int(stats.pages))
+    status = "failed" if failed else "truncated" if truncated else "success"
+    run_log.record("ev_stations", run_ts, status, int(stats.pages))
     if truncated:
         log.warning("station fetch reached the cap of %d records; raise it to fetch the rest", cap)
     landed = spark.read.text(out).count()
