@@ -183,3 +183,13 @@ def test_snapshot_write_replaces_its_date_and_skips_empty(spark, scratch_dir):
     silver.write_snapshot(df, scratch_dir, other)
     assert silver.read_snapshot(spark, scratch_dir, run, "x int").count() == 1
     assert spark.read.parquet(scratch_dir).where(F.col("snapshot_date") == "2024-05-31").count() == 2
+
+
+def test_each_line_is_parsed_once_in_the_plan(spark, data_root):
+    tbl = spark.read.parquet(f"{data_root}/sf0.001/weather_lines.parquet")
+    plan = silver.readings(tbl)._jdf.queryExecution().executedPlan().toString()
+    # one strict parse, plus the retry that only runs for lines holding a bare NaN
+    assert plan.count("parseJson") + plan.count("try_parse_json") <= 2
+    station_plan = silver.station_snapshot(spark.read.parquet(
+        f"{data_root}/sf0.001/station_lines.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert station_plan.count("parseJson") + station_plan.count("try_parse_json") <= 2
