@@ -212,16 +212,20 @@ def daily_zone_weather(rows: DataFrame) -> DataFrame:
 
 
 def station_build_metrics(station_lines: DataFrame) -> DataFrame:
-    """Counts of one Silver station build, one row per metric, in one pass per stage."""
+    """Counts of one Silver station build, one row per metric.
+
+    One aggregate over the lines and one over the flattened rows; keys are
+    counted as structs, so null key parts count as values, as in the build.
+    """
     cls = bronze.classify(station_lines)
     lines = cls.agg(F.countDistinct("file_path").alias("files_read"), F.count(F.lit(1)).alias("lines_read"),
                     F.count_if(F.col("line_kind") == "record").alias("records"))
     rows = station_rows(cls.where(F.col("line_kind") == "record"))
     flat = rows.agg(F.count(F.lit(1)).alias("rows_flattened"),
                     F.count_if(F.col("element_index").isNull()).alias("placeholder_rows"),
-                    F.count_if(F.col("data_quality_error")).alias("rows_flagged"))
-    kept = rows.select(*STATION_KEY).distinct().agg(F.count(F.lit(1)).alias("rows_written"))
-    wide = lines.crossJoin(flat).crossJoin(kept).select(
+                    F.count_if(F.col("data_quality_error")).alias("rows_flagged"),
+                    F.countDistinct(F.struct(*STATION_KEY)).alias("rows_written"))
+    wide = lines.crossJoin(flat).select(
         "files_read", "lines_read", "records", (F.col("lines_read") - F.col("records")).alias("lines_skipped"),
         "rows_flattened", "placeholder_rows", "rows_flagged",
         (F.col("rows_flattened") - F.col("rows_written")).alias("duplicates_removed"), "rows_written")

@@ -193,3 +193,13 @@ def test_each_line_is_parsed_once_in_the_plan(spark, data_root):
     station_plan = silver.station_snapshot(spark.read.parquet(
         f"{data_root}/sf0.001/station_lines.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert station_plan.count("parseJson") + station_plan.count("try_parse_json") <= 2
+
+
+def test_run_metrics_agree_with_the_build(spark, data_root):
+    tbl = spark.read.parquet(f"{data_root}/odd/station_lines.parquet")
+    m = {r.metric: r.value for r in silver.station_build_metrics(tbl).collect()}
+    assert m["lines_read"] == tbl.count()
+    assert m["records"] + m["lines_skipped"] == m["lines_read"]
+    assert m["rows_flattened"] == silver.connector_flags(tbl).count()
+    assert m["rows_written"] == silver.station_snapshot(tbl).count()
+    assert m["duplicates_removed"] == m["rows_flattened"] - m["rows_written"]
