@@ -61,6 +61,7 @@ def test_dashboard_filter_is_exact_and_case_sensitive(spark, data_root):
 
 
 def test_risk_by_band_on_hand_built_rows(spark):
+    # two made-up connectors in one made-up snowy zone
     from chargewatch.plans.gold import score_connectors
     from chargewatch import schemas
     ev_cols = [c for c in schemas.EV_NAMES if c != "data_quality_error"]

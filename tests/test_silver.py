@@ -1,4 +1,7 @@
-"""Bronze parsing and Silver builds: hand-built odd lines and a brute-force oracle."""
+"""Bronze parsing and Silver builds: hand-built odd lines and a brute-force oracle.
+
+Every feed line written in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.plans import silver
 from chargewatch.sources import bronze
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 LANDED = dt.datetime(2024, 2, 1, 0, 0, 0)
 
