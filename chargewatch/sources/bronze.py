@@ -26,10 +26,12 @@ def spread(lines: DataFrame) -> DataFrame:
     scan that already has that many partitions (any large input) is left
     as it is, so no shuffle is added at scale.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
-    return lines
+    try:
+        target = lines.sparkSession.sparkContext.defaultParallelism
+        current = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API keep the scan's partitioning
+        return lines
+    return lines.repartition(target) if current < target else lines
 
 
 def classify(lines: DataFrame) -> DataFrame:
