@@ -206,3 +206,14 @@ def test_run_metrics_agree_with_the_build(spark, data_root):
     assert m["rows_flattened"] == silver.connector_flags(tbl).count()
     assert m["rows_written"] == silver.station_snapshot(tbl).count()
     assert m["duplicates_removed"] == m["rows_flattened"] - m["rows_written"]
+
+
+def test_json_snapshot_round_trips_with_nulls(spark, data_root, scratch_dir):
+    run = dt.datetime(2024, 5, 30, tzinfo=dt.timezone.utc)
+    snap = silver.station_snapshot(spark.read.parquet(f"{data_root}/odd/station_lines.parquet"), run)
+    silver.write_snapshot(snap, scratch_dir, run, fmt="json")
+    back = silver.read_snapshot(spark, scratch_dir, run, silver.SILVER_EV_DDL, fmt="json")
+    assert back.columns == snap.columns
+    assert back.exceptAll(snap).count() == 0 and snap.exceptAll(back).count() == 0
+    text = spark.read.text(f"{scratch_dir}/snapshot_date=2024-05-30").first().value
+    assert '"valid_to":null' in text and '"valid_from":"2024-05-30T00:00:00Z"' in text
