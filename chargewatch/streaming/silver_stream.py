@@ -1,6 +1,7 @@
 """Keep the Silver snapshots current from newly landed files only.
 
-A Structured Streaming file source picks up each landed file once; its
+A Structured Streaming file source picks up each landed file once, in any
+folder below the source folder (landings are dated subfolders); its
 checkpoint records progress, so a restart resumes without loss or double
 counting. Each micro-batch is flattened by the batch rules and merged into
 a versioned merge-state table with ``foreachBatch``: newest row per key
@@ -78,7 +79,7 @@ class StreamMerge:
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, merge: StreamMerge, files_per_batch: int,
          timeout_s: float | None) -> None:
     stream = (spark.readStream.schema(LINES_DDL).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+              .option("recursiveFileLookup", "true").parquet(source_dir))
     query = (stream.writeStream.foreachBatch(lambda df, bid: merge.merge(df, bid))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)

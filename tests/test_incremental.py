@@ -137,3 +137,16 @@ def test_stream_equals_batch_build(spark, data_root, scratch_dir):
                                      f"{scratch_dir}/chk", RUN, files_per_batch=2, timeout_s=600)
     batch = silver.station_snapshot(lines, RUN)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_resumes_after_a_stop_without_loss_or_double_counting(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/station_lines.parquet")
+    first = lines.where(F.col("landed_at") < F.lit("2024-04-15").cast("timestamp"))
+    later = lines.where(F.col("landed_at") >= F.lit("2024-04-15").cast("timestamp"))
+    first.write.parquet(f"{scratch_dir}/landed/part_a")
+    args = (f"{scratch_dir}/landed", f"{scratch_dir}/state", f"{scratch_dir}/chk", RUN)
+    stream_station_silver(spark, *args, files_per_batch=1, timeout_s=600)
+    later.write.parquet(f"{scratch_dir}/landed/part_b")
+    resumed = stream_station_silver(spark, *args, files_per_batch=1, timeout_s=600)
+    batch = silver.station_snapshot(lines, RUN)
+    assert resumed.exceptAll(batch).count() == 0 and batch.exceptAll(resumed).count() == 0
