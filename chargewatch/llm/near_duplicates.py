@@ -22,7 +22,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewatch.llm.common import landed
+from chargewatch.llm.common import landed, text_blocks
 from chargewatch.sources.tables import read_table
 
 WORDS = 5
@@ -70,7 +70,7 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     """Per row: doc_id, the size of its shingle set, a digest of the set, and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+            for rows in text_blocks(batch, 1):
                 sets = shingle_sets(rows.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -151,9 +151,10 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.nbytes for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["doc_id", "size", "shingles"])
+            for part in text_blocks(batch, 1):
+                sets = shingle_sets(part.column(1).to_pylist())
+                sizes, shingles = pa.array([s.nbytes for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), sizes, shingles], ["doc_id", "size", "shingles"])
 
     listed = docs.select("doc_id", F.col(text)).join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = landed(listed.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")

@@ -101,7 +101,7 @@ def limits(rows: DataFrame, counts: str, lang: str = "lang", source: str = "sour
     groups = landed(groups, "quality_sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in signals)]
     known = groups.alias("g").join(groups.groupBy("lang").agg(*merged).alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    corpus = groups.agg(*merged).select(*(_quartile(F.col(name), q).alias(f"{name}_{q}") for name in signals for q in QUARTILES)).first()
+    corpus = groups.agg(*merged).select(*(F.when(F.col("n") > 0, _quartile(F.col(name), q)).alias(f"{name}_{q}") for name in signals for q in QUARTILES)).first()
 
     def bounds(name: str, slack: float) -> Column:
         sketch = F.when(F.col("g.n") >= LEAST_GROUP, F.col(f"g.{name}")).when(F.col("l.n") >= LEAST_GROUP, F.col(f"l.{name}"))
