@@ -57,9 +57,6 @@ class RunConfig:
     energy_rate: str = DEFAULT_ENERGY_RATE
     tiers: ScoringTiers = field(default_factory=ScoringTiers)
 
-    def with_run_ts(self, run_ts: dt.datetime) -> "RunConfig":
-        return RunConfig(run_ts=run_ts, energy_rate=self.energy_rate, tiers=self.tiers)
-
 
 def utc(ts: dt.datetime | str | None) -> dt.datetime | None:
     """Normalise a datetime or ISO text to an aware UTC datetime."""
@@ -70,3 +67,11 @@ def utc(ts: dt.datetime | str | None) -> dt.datetime | None:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
     return ts.astimezone(dt.timezone.utc)
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """Microseconds since 1970 as an aware UTC datetime.
+
+    Collected timestamps come in the local time of the driver; their microseconds don't.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)

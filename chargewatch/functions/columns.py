@@ -69,11 +69,6 @@ def iso_micros_text(c: Column | str) -> Column:
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
 
 
-def no_nan(c: Column | str) -> Column:
-    """NaN becomes null; other values pass."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(c), c)
-
 
 def offline(c: Column | str = "is_operational") -> Column:
     """True when a connector is offline or of unknown status."""
@@ -101,7 +96,7 @@ def mean_half_up(total: Column, n: Column, digits: int = 1) -> Column:
     scale = 10**digits
     num = total.cast("decimal(38,0)") * F.lit(2 * scale) + n.cast("decimal(38,0)")
     den = n.cast("decimal(38,0)") * F.lit(2)
-    q = F.floor(num / den)
+    q = (num - num % den) / den
     return F.when(n > 0, q.cast("double") / F.lit(float(scale)))
 
 

@@ -17,19 +17,34 @@ from pyspark.sql import functions as F
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
-# A bare NaN token where a JSON value belongs; replaced by null before a
-# second parse attempt on lines the strict parser rejected.
-_BARE_NAN = r"(?<=^|[:\[,])(\s*)NaN(?=\s*(?:$|[,\]}]))"
+# Text up to a bare NaN: strings are passed over whole, so a NaN inside one stays.
+# Each match starts where the last one ended.
+_BARE_NAN = r'\G((?:[^"N]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN\b))*+)NaN\b'
 
+# A number as JSON or Python text has it; Java's own reader also takes "7.2d".
+_NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-def parse_json_text(line: Column) -> Column:
-    """Parse JSON text whose bare ``NaN`` values are read as null.
 
-    Used as the retry for lines the strict parser rejects. Repeated object
-    keys keep the last value (a session setting applied by
-    ``chargewatch.session.prepare``).
+def _sole_value(text: Column) -> Column:
+    """``text`` as the first element of an array that only one whole value can complete."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+
+def parse_wrapped(line: Column) -> Column:
+    """Parse a line as [value, "end"]; pass the result to ``parsed_value``.
+
+    The parser stops after the first value, so a line is wrapped in an array: two joined
+    records, or text after a record, then break the array instead of being ignored. Bare
+    ``NaN`` values are read as null. Repeated object keys keep the last value (a session
+    setting applied by ``chargewatch.session.prepare``).
     """
-    return F.try_parse_json(F.regexp_replace(line, _BARE_NAN, "$1null"))
+    return F.coalesce(_sole_value(line), F.when(line.contains("NaN"), _sole_value(F.regexp_replace(line, _BARE_NAN, "$1null"))))
+
+
+def parsed_value(wrapped: Column) -> Column:
+    """The single value of a wrapped line; null where the line isn't exactly one value."""
+    sole = F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(sole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def sub(v: Column, path: str) -> Column:
@@ -46,14 +61,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.substring(json_type(v), 1, 6) == F.lit("OBJECT"), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(F.substring(json_type(v), 1, 5) == F.lit("ARRAY"), F.lit(False))
-
-
-def is_number(v: Column) -> Column:
-    return F.coalesce(json_type(v).rlike(_NUMBER), F.lit(False))
-
-
 def is_present(v: Column) -> Column:
     """True when the key exists, even with a JSON null value."""
     return v.isNotNull()
@@ -79,8 +86,9 @@ def number(v: Column, t: Column | None = None) -> Column:
 def number_or_text(v: Column, t: Column | None = None) -> Column:
     """A JSON number, or text holding a number, as double; NaN becomes null."""
     t = json_type(v) if t is None else t
+    text = F.try_variant_get(v, "$", "string")
     d = F.when(t.rlike(_NUMBER), F.try_variant_get(v, "$", "double")).when(
-        t == F.lit("STRING"), F.try_variant_get(v, "$", "string").try_cast("double")
+        (t == F.lit("STRING")) & text.rlike(_NUMERIC_TEXT), text.try_cast("double")
     )
     return F.when(~F.isnan(d), d)
 

@@ -19,10 +19,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "_row_rank"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """Keep the first ``n`` rows per key under ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    rn = "_row_rank"
-    return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) <= n).drop(rn)

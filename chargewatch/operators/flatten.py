@@ -10,7 +10,7 @@ the record's shape is wrong.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargewatch.functions import columns as C
@@ -137,13 +137,13 @@ WEATHER_SPECS = [
 ]
 
 
-def weather_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def weather_rows(recs: DataFrame, keep: list[str] | None = None, observation: Observation | None = None) -> DataFrame:
     """Flatten current-conditions records; malformed records are skipped.
 
     A record is skipped when ``main`` or ``wind`` is present but not an
     object, ``weather`` is present but not a list, its first element is not
     an object, or ``main.temp`` is present but not a number. Rows without a
-    zone key are dropped.
+    zone key are dropped. ``observation`` gets the counts of records, skipped and dropped.
     """
     keep = keep if keep is not None else ["file_path", "line_no", "landed_at"]
     f = J.extract(recs, "_v", WEATHER_SPECS, keep)
@@ -155,12 +155,15 @@ def weather_rows(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
            | (F.col("_t_list").isNotNull() & (F.substring(F.col("_t_list"), 1, 5) != "ARRAY"))
            | (F.substring(F.col("_t_list"), 1, 5) == "ARRAY") & not_object("_t_first")
            | (F.col("_t_temp").isNotNull() & ~F.col("_t_temp").rlike(_NUMBER)))
+    bad = F.coalesce(bad, F.lit(False))
+    zoned = F.col("lat_round").isNotNull() & F.col("lon_round").isNotNull()
+    if observation is not None:
+        f = f.observe(observation, F.count(F.lit(1)).alias("records"), F.count_if(bad).alias("skipped"), F.count_if(~bad & ~zoned).alias("dropped"))
     t = F.col("_temp")
-    out = f.where(~F.coalesce(bad, F.lit(False))).select(
+    return f.where(~bad & zoned).select(
         *keep, "lat_round", "lon_round",
         F.bround(t, 2).alias("temperature_c"),
         F.bround(t * F.lit(9.0) / F.lit(5.0) + F.lit(32.0), 2).alias("temperature_f"),
         "condition", "condition_description", "wind_speed", "humidity",
         C.iso_instant(F.col("_ingested")).alias("ingested_at"),
     )
-    return out.where(F.col("lat_round").isNotNull() & F.col("lon_round").isNotNull())

@@ -75,11 +75,19 @@ def raise_on_failure(results: DataFrame) -> None:
 
 
 def gold_checks_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                    out_dir: str | None = None) -> DataFrame:
-    """Build the Gold models, then run the 25 declared checks over them."""
+                    out_dir: str | None = None, fail_on_checks: bool = False) -> DataFrame:
+    """Build the Gold models, then run the 25 declared checks over them.
+
+    The results are stored first; with ``fail_on_checks`` a failed check then fails the run.
+    """
     prepare(spark)
     ev, weather = read_table(spark, tables_dir, "ev_stations"), read_table(spark, tables_dir, "weather")
-    build = GoldBuild(spark, ev, weather, out_dir or work_dir(spark, "gold"), RunConfig(run_ts=utc(run_ts)),
+    out = out_dir or work_dir(spark, "gold")
+    build = GoldBuild(spark, ev, weather, out, RunConfig(run_ts=utc(run_ts)),
                       history_base=table_path(tables_dir, "fact_station_status"))
     build.build()
-    return run_checks(build.models())
+    run_checks(build.models()).write.mode("overwrite").parquet(f"{out}/check_results")
+    results = spark.read.parquet(f"{out}/check_results")
+    if fail_on_checks:
+        raise_on_failure(results)
+    return results

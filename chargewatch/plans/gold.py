@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch import schemas
-from chargewatch.config import DEFAULT_RUN_TS, RunConfig, utc
+from chargewatch.config import DEFAULT_RUN_TS, RunConfig, from_micros, utc
 from chargewatch.functions import columns as C
 from chargewatch.operators.dedup import latest_per_key
-from chargewatch.session import path_exists, prepare, work_dir
+from chargewatch.session import complete_folders, path_exists, prepare, work_dir
 from chargewatch.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,7 @@ def station_dimension(stg_ev: DataFrame) -> DataFrame:
         F.col("valid_from").desc_nulls_last(),
         F.col("connection_id").asc_nulls_last(),
     ]
-    rows = stg_ev.where(F.col("station_id").isNotNull())
-    return latest_per_key(rows, ["station_id"], order).select(*schemas.DIM_STATION_NAMES)
+    return latest_per_key(stg_ev, ["station_id"], order).select(*schemas.DIM_STATION_NAMES)
 
 
 def weather_dimension(weather: DataFrame) -> DataFrame:
@@ -99,57 +99,42 @@ def history_rows(fct: DataFrame) -> DataFrame:
 class StatusHistory:
     """Append-only connector status history.
 
-    The history is a base table (for example the table a warehouse export
-    produced) plus an append folder that receives one partition per scoring
-    run. Appends never rewrite existing files; reads union both parts.
+    The history is a base table (for example the table a warehouse export produced) plus a
+    folder for each appended run. A run counts once its folder holds the marker that Spark
+    writes last, so a stop half-way leaves nothing visible and the next try replaces it.
     """
 
     def __init__(self, spark: SparkSession, base_path: str | None, append_path: str):
         self.spark = spark
         self.base_path = base_path
-        self.append_path = append_path
-
-    def _appended(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.append_path):
-            return None
-        df = self.spark.read.parquet(self.append_path)
-        return df.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.HISTORY_COLUMNS])
+        self.append_path = append_path.rstrip("/")
 
     def read(self) -> DataFrame:
-        parts = []
-        if self.base_path and path_exists(self.spark, self.base_path):
-            parts.append(history_rows(self.spark.read.parquet(self.base_path)))
-        appended = self._appended()
-        if appended is not None:
-            parts.append(appended)
-        if not parts:
-            return self.spark.createDataFrame([], schemas.ddl(schemas.HISTORY_COLUMNS))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        paths = [self.base_path] if self.base_path and path_exists(self.spark, self.base_path) else []
+        paths += complete_folders(self.spark, f"{self.append_path}/run=*")
+        parts = [history_rows(self.spark.read.parquet(path)) for path in paths[:1]]
+        if len(paths) > 1:
+            parts.append(history_rows(self.spark.read.parquet(*paths[1:])))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schemas.ddl(schemas.HISTORY_COLUMNS))
 
     def latest_scored_at(self) -> dt.datetime | None:
-        return self.read().agg(F.max("scored_at")).first()[0]
+        return from_micros(self.read().agg(F.unix_micros(F.max("scored_at"))).first()[0])
 
     def append(self, fct: DataFrame, run_ts: dt.datetime) -> int:
         """Append the run's rows if ``run_ts`` is newer than the stored maximum.
 
-        Every new row carries ``scored_at = run_ts``, so the strict
-        ``scored_at > max`` filter is decided once; a rerun or a restart with
-        the same ``run_ts`` appends nothing. Returns the number of rows added.
+        Every new row carries ``scored_at = run_ts``, so the strict ``scored_at > max`` rule
+        is decided once; a rerun or a restart with the same ``run_ts`` appends nothing.
+        Returns the number of rows added.
         """
-        latest = self.latest_scored_at()
-        run_ts = utc(run_ts)
-        if latest is not None and utc(latest) >= run_ts:
+        latest, run_ts = self.latest_scored_at(), utc(run_ts)
+        if latest is not None and latest >= run_ts:
             log.info("history already holds %s; nothing appended", latest)
             return 0
-        rows = history_rows(fct).where(F.col("scored_at") > F.lit(latest).cast("timestamp")) if latest else history_rows(fct)
-        rows = rows.withColumn("scored_date", F.to_date("scored_at"))
-        counter = F.count(F.lit(1)).alias("n")
-        obs = Observation("history_append")
-        rows.observe(obs, counter).write.mode("append").partitionBy("scored_date").parquet(self.append_path)
-        added = obs.get.get("n", 0)
+        counted = Observation("history_append")
+        rows = history_rows(fct).observe(counted, F.count(F.lit(1)).alias("n"))
+        rows.write.mode("overwrite").parquet(f"{self.append_path}/run={run_ts:%Y%m%dT%H%M%S%f}")
+        added = counted.get.get("n", 0)
         log.info("appended %d history rows for %s", added, run_ts)
         return added
 

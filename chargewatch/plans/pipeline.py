@@ -79,7 +79,7 @@ class DailyRun:
         root = f"{self.paths.bronze}/{feed}"
         parts = [archive.select(*bronze.LINE_COLUMNS)] if archive is not None else []
         if path_exists(self.spark, root):
-            parts.append(bronze.read_ndjson(self.spark, root, glob="*.txt", root_prefix=self.paths.bronze))
+            parts.append(bronze.read_ndjson(self.spark, root, root_prefix=self.paths.bronze))
         if not parts:
             return self.spark.createDataFrame([], "file_path string, line_no int, landed_at timestamp, line string")
         out = parts[0]

@@ -23,8 +23,9 @@ from chargewatch.config import DEFAULT_RUN_TS, utc
 from chargewatch.functions import columns as C
 from chargewatch.functions import json as J
 from chargewatch.operators.dedup import latest_per_key
+from chargewatch.operators.numbering import numbered
 from chargewatch.operators.flatten import station_rows, weather_rows
-from chargewatch.session import path_exists, prepare, work_dir
+from chargewatch.session import path_exists, prepare, stored, work_dir
 from chargewatch.sources import bronze
 from chargewatch.sources.tables import read_table
 
@@ -145,6 +146,7 @@ def late_updates(station_lines: DataFrame) -> DataFrame:
     """
     recs = _station_records(station_lines).where(
         F.col("station_id").isNotNull() & F.col("date_last_status_update").isNotNull())
+    recs = stored(recs.select("station_id", "file_path", "line_no", "landed_at", "date_last_status_update"), "station_versions")
     per_landing = recs.groupBy("station_id", "landed_at").agg(F.max("date_last_status_update").alias("_m"))
     w = Window.partitionBy("station_id").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     seen = per_landing.select("station_id", "landed_at", F.max("_m").over(w).alias("newest_seen"))
@@ -214,25 +216,19 @@ def daily_zone_weather(rows: DataFrame) -> DataFrame:
 def station_build_metrics(station_lines: DataFrame) -> DataFrame:
     """Counts of one Silver station build, one row per metric.
 
-    One aggregate over the lines and one over the flattened rows; keys are
-    counted as structs, so null key parts count as values, as in the build.
+    The lines are parsed once: line counts are observed on the way to the aggregate over the
+    flattened rows. Keys are counted as structs, so null key parts count as values, as in
+    the build.
     """
-    cls = bronze.classify(station_lines)
-    lines = cls.agg(F.countDistinct("file_path").alias("files_read"), F.count(F.lit(1)).alias("lines_read"),
-                    F.count_if(F.col("line_kind") == "record").alias("records"))
-    rows = station_rows(cls.where(F.col("line_kind") == "record"))
-    flat = rows.agg(F.count(F.lit(1)).alias("rows_flattened"),
-                    F.count_if(F.col("element_index").isNull()).alias("placeholder_rows"),
-                    F.count_if(F.col("data_quality_error")).alias("rows_flagged"),
-                    F.countDistinct(F.struct(*STATION_KEY)).alias("rows_written"))
-    wide = lines.crossJoin(flat).select(
-        "files_read", "lines_read", "records", (F.col("lines_read") - F.col("records")).alias("lines_skipped"),
-        "rows_flattened", "placeholder_rows", "rows_flagged",
-        (F.col("rows_flattened") - F.col("rows_written")).alias("duplicates_removed"), "rows_written")
-    names = ["files_read", "lines_read", "records", "lines_skipped", "rows_flattened", "placeholder_rows",
-             "rows_flagged", "duplicates_removed", "rows_written"]
-    pairs = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
-    return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)")
+    observed = Observation("station_lines")
+    rows = station_rows(bronze.records(station_lines, observation=observed))
+    flat = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("element_index").isNull()).alias("placeholders"),
+                    F.count_if(F.col("data_quality_error")).alias("flagged"), F.countDistinct(F.struct(*STATION_KEY)).alias("kept")).first()
+    lines, records = (observed.get.get(name, 0) for name in ("lines", "records"))
+    files = station_lines.select("file_path").distinct().count()
+    metrics = {"files_read": files, "lines_read": lines, "records": records, "lines_skipped": lines - records, "rows_flattened": flat.rows,
+               "placeholder_rows": flat.placeholders, "rows_flagged": flat.flagged, "duplicates_removed": flat.rows - flat.kept, "rows_written": flat.kept}
+    return station_lines.sparkSession.createDataFrame(list(metrics.items()), "metric string, value bigint")
 
 
 # ------------------------------------------------------------------ sinks
@@ -281,17 +277,15 @@ def build_station_silver(spark: SparkSession, station_lines: DataFrame, silver_r
                          run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Rebuild and write the Silver station snapshot; return it as written."""
     prepare(spark)
-    rows = station_rows(bronze.records(station_lines))
-    pre = Observation("silver_ev_rows")
-    rows = rows.observe(pre, F.count(F.lit(1)).alias("rows_flattened"),
-                        F.count_if(F.col("data_quality_error")).alias("rows_flagged"))
+    read, flat, written = Observation("silver_ev_lines"), Observation("silver_ev_rows"), Observation("silver_ev_written")
+    rows = station_rows(bronze.records(station_lines, observation=read))
+    rows = rows.observe(flat, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("data_quality_error")).alias("flagged"))
     newest = latest_per_key(rows, STATION_KEY, station_order()).withColumns({
         "valid_from": _ts(run_ts), "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
-    post = Observation("silver_ev_written")
-    write_snapshot(newest.select(*schemas.EV_NAMES), f"{silver_root}/ev_stations", run_ts, observation=post)
-    m, w = pre.get, post.get
-    log.info("silver stations: flattened=%s flagged=%s written=%s deduplicated=%s", m.get("rows_flattened"),
-             m.get("rows_flagged"), w.get("rows_written"), (m.get("rows_flattened") or 0) - (w.get("rows_written") or 0))
+    write_snapshot(newest.select(*schemas.EV_NAMES), f"{silver_root}/ev_stations", run_ts, observation=written)
+    flattened, kept = flat.get.get("rows", 0), written.get.get("rows_written", 0)
+    log.info("silver stations: read=%s records=%s flattened=%s flagged=%s deduplicated=%s written=%s", read.get.get("lines", 0),
+             read.get.get("records", 0), flattened, flat.get.get("flagged", 0), flattened - kept, kept)
     return read_snapshot(spark, f"{silver_root}/ev_stations", run_ts, SILVER_EV_DDL)
 
 
@@ -299,17 +293,14 @@ def build_weather_silver(spark: SparkSession, weather_lines: DataFrame, silver_r
                          run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Rebuild and write the Silver weather snapshot; return it as written."""
     prepare(spark)
-    recs = bronze.records(weather_lines)
-    pre = Observation("silver_weather_records")
-    recs = recs.observe(pre, F.count(F.lit(1)).alias("records"))
-    rows = weather_rows(recs)
-    mid = Observation("silver_weather_rows")
-    rows = rows.observe(mid, F.count(F.lit(1)).alias("rows"))
+    found, written = Observation("silver_weather_records"), Observation("silver_weather_written")
+    rows = weather_rows(bronze.records(weather_lines), observation=found)
     newest = latest_per_key(rows, ZONE_KEY, weather_order()).withColumn("processed_at", _ts(run_ts))
-    post = Observation("silver_weather_written")
-    write_snapshot(newest.select(*schemas.WEATHER_NAMES), f"{silver_root}/weather", run_ts, observation=post)
-    log.info("silver weather: records=%s kept=%s written=%s", pre.get.get("records"), mid.get.get("rows"),
-             post.get.get("rows_written"))
+    write_snapshot(newest.select(*schemas.WEATHER_NAMES), f"{silver_root}/weather", run_ts, observation=written)
+    records, skipped, dropped = (found.get.get(name, 0) for name in ("records", "skipped", "dropped"))
+    kept = written.get.get("rows_written", 0)
+    log.info("silver weather: records=%s skipped=%s dropped=%s deduplicated=%s written=%s", records, skipped, dropped,
+             records - skipped - dropped - kept, kept)
     return read_snapshot(spark, f"{silver_root}/weather", run_ts, SILVER_WEATHER_DDL)
 
 
@@ -336,13 +327,15 @@ def silver_weather_build(spark: SparkSession, tables_dir: str, run_ts: dt.dateti
 
 def quality_quarantine(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                        silver_root: str | None = None) -> DataFrame:
-    """Write flagged Silver rows with reasons next to the snapshot; return them."""
+    """Write flagged Silver rows with reasons next to the snapshot; return them.
+
+    A rerun replaces the date's quarantine even when no row is flagged any more.
+    """
     root = silver_root or work_dir(spark, "silver")
     silver = build_station_silver(spark, _lines(spark, tables_dir, "station_lines"), root, run_ts)
-    write_snapshot(quarantine_rows(silver), f"{root}/ev_stations_quarantine", run_ts)
-    return read_snapshot(spark, f"{root}/ev_stations_quarantine", run_ts,
-                         "station_id bigint, connection_id bigint, reasons array<string>, latitude double, "
-                         "longitude double, power_kw double, date_last_status_update timestamp")
+    path = f"{root}/ev_stations_quarantine/snapshot_date={utc(run_ts):%Y-%m-%d}"
+    quarantine_rows(silver).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def flatten_connectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,34 +405,28 @@ def bronze_scan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missed_zones(weather_lines: DataFrame) -> DataFrame:
     """Per landed weather file, the zones seen in earlier files but absent from it.
 
-    Output-sensitive: files are numbered by landing time (one row per file,
-    so the numbering window is bounded by the file count), each zone's
-    present file numbers are ordered, and only the gaps between them (and
-    after the last) are expanded with ``sequence``; no files-by-zones
-    product is formed.
+    The lines are parsed once, into distinct (file, zone) rows. Landing times are numbered,
+    and only the gaps between the times at which a zone is present (and after the last) are
+    expanded, so no product of files and zones is formed.
     """
-    recs = bronze.records(weather_lines)
     v = F.col("_v")
-    seen = recs.select("file_path", "landed_at", J.number(J.sub(v, "$._lat_round")).alias("lat_round"),
-                       J.number(J.sub(v, "$._lon_round")).alias("lon_round"))
-    seen = seen.dropna(subset=["lat_round", "lon_round"]).distinct()
+    seen = bronze.records(weather_lines).select("file_path", "landed_at", J.number(J.sub(v, "$._lat_round")).alias("lat_round"),
+                                                J.number(J.sub(v, "$._lon_round")).alias("lon_round"))
+    seen = stored(seen.dropna(subset=ZONE_KEY).distinct(), "weather_zones_seen")
     files = weather_lines.select("file_path", "landed_at").distinct()
-    files = files.withColumn("k", F.dense_rank().over(Window.orderBy("landed_at")))
-    last_k = files.agg(F.max("k").alias("last_k"))
-    present = seen.join(files.select("file_path", "k"), "file_path")
-    zone_k = present.select("lat_round", "lon_round", "k").distinct()
-    w = Window.partitionBy("lat_round", "lon_round").orderBy("k")
-    gaps = zone_k.withColumn("next_k", F.lead("k").over(w)).crossJoin(F.broadcast(last_k))
-    gaps = gaps.withColumn("_end", F.coalesce(F.col("next_k") - 1, F.col("last_k")))
-    missing_k = gaps.where(F.col("_end") > F.col("k")).select(
-        "lat_round", "lon_round", F.explode(F.sequence(F.col("k") + 1, F.col("_end"))).alias("k"))
-    between = missing_k.join(files, "k").select("file_path", "landed_at", "lat_round", "lon_round")
-    # files sharing a landing time with a file that has the zone, after the zone's first landing
-    first_k = zone_k.groupBy("lat_round", "lon_round").agg(F.min("k").alias("first_k"))
-    tied = zone_k.join(first_k, ["lat_round", "lon_round"]).where(F.col("k") > F.col("first_k")).join(files, "k")
-    tied = tied.join(present.select("file_path", "lat_round", "lon_round"),
-                     ["file_path", "lat_round", "lon_round"], "left_anti")
-    return between.unionByName(tied.select("file_path", "landed_at", "lat_round", "lon_round"))
+    times = numbered(files.select("landed_at").distinct(), [F.col("landed_at")], "k")
+    files = stored(files.join(times, "landed_at"), "weather_files")
+    last_k = files.agg(F.max("k")).first()[0]
+    zone_k = seen.join(files.select("file_path", "k"), "file_path")
+    w = Window.partitionBy(*ZONE_KEY).orderBy("k")
+    times_of_zone = zone_k.select(*ZONE_KEY, "k").distinct()
+    gaps = times_of_zone.select(*ZONE_KEY, (F.col("k") + 1).alias("start"), F.coalesce(F.lead("k").over(w) - 1, F.lit(last_k)).alias("end"))
+    missing_k = gaps.where("start <= end").select(*ZONE_KEY, F.explode(F.sequence("start", "end")).alias("k"))
+    columns = ["file_path", "landed_at", *ZONE_KEY]
+    between = missing_k.join(files, "k").select(*columns)
+    # files landed at the same time as a file that has the zone, after the zone's first time
+    tied = times_of_zone.withColumn("first_k", F.min("k").over(Window.partitionBy(*ZONE_KEY))).where("k > first_k").join(files, "k")
+    return between.unionByName(tied.select(*columns).join(seen.select("file_path", *ZONE_KEY), ["file_path", *ZONE_KEY], "left_anti").select(*columns))
 
 
 FAILED_WEATHER_ZONES_SQL = """

@@ -7,11 +7,10 @@ behaviour of the feeds' own JSON readers).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,20 +22,10 @@ _SETTINGS = {
 }
 
 
-_PREPARED: set[int] = set()
-
-
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job relies on; returns the session.
-
-    Settings are applied once per session; later calls cost nothing.
-    """
-    key_id = id(spark._jsparkSession)
-    if key_id in _PREPARED:
-        return spark
+    """Apply the session settings every job relies on; returns the session."""
     for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
-    _PREPARED.add(key_id)
     return spark
 
 
@@ -64,10 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/chargewatch/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/chargewatch/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps then read the stored rows: nothing above is computed twice, and
+    a lost executor costs only its own unfinished tasks.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -75,3 +72,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and hold the marker of a finished write, in name order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().getParent().toString() for status in found)

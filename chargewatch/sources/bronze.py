@@ -8,7 +8,9 @@ column ``_v`` so every later field extraction reads the parse, not the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.functions import json as J
@@ -17,56 +19,35 @@ from chargewatch.session import prepare
 LINE_COLUMNS = ["file_path", "line_no", "landed_at", "line"]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread landed lines over the session's cores before the JSON parse.
-
-    A landed table written as a few large row groups scans as a few tasks,
-    which would leave the parse (the costliest step) on a few cores. Only
-    then are lines dealt round-robin to ``defaultParallelism`` partitions; a
-    scan that already has that many partitions (any large input) is left
-    as it is, so no shuffle is added at scale.
-    """
-    try:
-        target = lines.sparkSession.sparkContext.defaultParallelism
-        current = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API keep the scan's partitioning
-        return lines
-    return lines.repartition(target) if current < target else lines
-
-
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed Variant or null) and ``line_kind`` to landed lines.
 
-    Each line is parsed once: the strict parse and the bare-``NaN`` retry are
-    separate projected columns, each used more than once, so the optimizer
-    keeps them as single evaluations. The top-level kind comes from the
-    line's first and last characters, which for a line that parses tell an
-    object from an array or scalar; the Variant parser stops after the first
-    value, so an object or array must also end the line.
+    A line must be one whole JSON value. The parse is a projected column of its own that is
+    used more than once, so the optimizer keeps it as a single evaluation. For a line that
+    parses, its first character tells an object from an array or scalar.
     """
     line = F.col("line")
     blank = line.isNull() | line.rlike(r"^\s*$")
-    first = spread(lines).withColumn("_v0", F.when(~blank, F.try_parse_json(line)))
-    retry = F.when(F.col("_v0").isNull() & ~blank & line.contains("NaN"), J.parse_json_text(line))
-    parsed = first.withColumn("_v", F.coalesce(F.col("_v0"), retry)).drop("_v0")
-    opens_obj, opens_arr = line.rlike(r"^\s*\{"), line.rlike(r"^\s*\[")
-    closes_obj, closes_arr = line.rlike(r"\}\s*$"), line.rlike(r"\]\s*$")
+    parsed = lines.withColumn("_w", F.when(~blank, J.parse_wrapped(line))).withColumn("_v", J.parsed_value(F.col("_w"))).drop("_w")
     kind = (F.when(blank, F.lit("blank"))
             .when(F.col("_v").isNull(), F.lit("unparsable"))
-            .when(opens_obj & closes_obj, F.lit("record"))
-            .when(opens_obj | (opens_arr & ~closes_arr), F.lit("unparsable"))
+            .when(line.rlike(r"^\s*\{"), F.lit("record"))
             .otherwise(F.lit("non_object")))
     return parsed.withColumn("line_kind", kind)
 
 
-def records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def records(lines: DataFrame, keep_line: bool = False, observation: Observation | None = None) -> DataFrame:
     """Lines that parse as JSON objects, with their Variant in ``_v``.
 
+    ``observation`` gets the counts of lines and records.
+
     Records are emitted by a generator rather than a filter: filters are
     never pushed below a generator, so later predicates on record fields
     cannot copy the JSON parse into a pushed-down filter.
     """
     cls = classify(lines)
+    if observation is not None:
+        cls = cls.observe(observation, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line_kind") == "record").alias("records"))
     keep = [c for c in lines.columns if keep_line or c != "line"]
     one = F.when(F.col("line_kind") == "record", F.array(F.col("_v")))
     return cls.select(*keep, F.explode(one).alias("_v"))
@@ -88,26 +69,22 @@ def scan_audit(lines: DataFrame) -> DataFrame:
                       "non_object")
 
 
-def read_ndjson(spark: SparkSession, root: str, glob: str = "*.json", root_prefix: str | None = None) -> DataFrame:
+def read_ndjson(spark: SparkSession, root: str, glob: str = "*.{json,txt}", root_prefix: str | None = None) -> DataFrame:
     """Read every NDJSON file under ``root`` as landed lines.
 
-    ``file_path`` is relative to ``root_prefix`` (default ``root``),
-    ``landed_at`` is the file's modification time, and ``line_no`` numbers
-    the lines of each file from 1 in file order. Unreadable or vanished files
-    are skipped, as a feed reader that tolerates partial landings would.
+    ``file_path`` is relative to ``root_prefix`` (default ``root``) and ``landed_at`` is
+    the file's modification time. ``line_no`` rises with the lines of a file but skips
+    numbers: it is the start of the split plus the row's place in its task, which orders
+    lines without a shuffle. Unreadable or vanished files are skipped, as a feed reader
+    that tolerates partial landings would.
     """
     prepare(spark)
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true").text(root))
-    raw = raw.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_abs"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
     prefix = (root_prefix or root).rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_abs"), r"^.*?" + prefix.replace("file://", "").lstrip("/").replace(".", r"\."), "")
-    w = Window.partitionBy("_abs").orderBy("_block", "_seq")
-    return raw.select(rel.alias("file_path"), F.row_number().over(w).cast("int").alias("line_no"),
-                      "landed_at", "line")
+    pattern = r"^.*?" + re.escape(prefix.replace("file://", "").lstrip("/"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return raw.select(
+        F.regexp_replace("_metadata.file_path", pattern, "").alias("file_path"),
+        (F.col("_metadata.file_block_start") + place + 1).alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("line"))

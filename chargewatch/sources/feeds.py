@@ -6,9 +6,8 @@ run log, so "advancing the bookmark" is appending a run row after the
 landing, and failed or empty runs never move it.
 
 Fetching is pluggable. A page source returns a DataFrame of
-(page_offset, position, record) rows; the live one plans every offset up to
-the cap and calls an injected HTTP fetch function on executors with
-``mapInPandas``, so pages are fetched in parallel. The stop rules of a
+(page_offset, position, record) rows; the live one calls an injected HTTP fetch
+function on executors with ``mapInPandas``, so pages are fetched in parallel. The stop rules of a
 serial pager (stop at an empty or short page, or once the landed count
 reaches the cap, checked after each full page) are then applied to the
 per-page counts.
@@ -21,14 +20,16 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargewatch.config import DEFAULT_RUN_TS, utc
+from chargewatch.config import DEFAULT_RUN_TS, from_micros, utc
 from chargewatch.functions import columns as C
-from chargewatch.session import path_exists, prepare
+from chargewatch.functions import json as J
+from chargewatch.session import path_exists, prepare, stored
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +94,10 @@ class RunLog:
         return out
 
     def bookmark(self, feed: str, run_ts: dt.datetime) -> dt.datetime | None:
-        row = feed_bookmarks(self.read().where(F.col("feed") == feed), run_ts).first()
+        mark = feed_bookmarks(self.read().where(F.col("feed") == feed), run_ts)
+        row = mark.select(F.unix_micros("last_ingestion_utc").alias("micros")).first()
         if row is not None:
-            return row.last_ingestion_utc
+            return from_micros(row.micros)
         return utc(run_ts) - WEATHER_DEFAULT_LOOKBACK if feed == "weather" else None
 
     def record(self, feed: str, run_ts: dt.datetime, status: str, pages: int | None) -> None:
@@ -115,31 +117,40 @@ def bronze_dir(bronze_root: str, feed: str, run_ts: dt.datetime) -> str:
 
 PAGE_DDL = "page_offset int, position int, record string"
 
+#: The position of the only row of a page whose request failed.
+FAILED_PAGE = -1
+
 
 def http_pages(spark: SparkSession, fetch: Callable[[int, int, dt.datetime | None], list[str]],
-               since: dt.datetime | None, page_size: int = 100, cap: int = 5000,
-               parallelism: int = 8) -> DataFrame:
-    """Fetch every page up to the cap in parallel with ``fetch(offset, limit, since)``.
+               since: dt.datetime | None, page_size: int = 100, cap: int | None = None, wave: int = 64) -> DataFrame:
+    """Fetch pages with ``fetch(offset, limit, since)`` until the feed ends.
 
-    ``fetch`` returns the page's raw JSON records as text and raises on a
-    request error; a failed page comes back as a row with a null record and
-    position -1, which ends the fetch there.
+    ``fetch`` returns the page's raw JSON records as text and raises on a request error; a
+    failed page is one row with a null record. Pages are requested in parallel, ``wave`` at
+    a time, and each request is made once: its result is stored before anything reads it.
+    Waves end at a short or failed page, or once ``cap`` records are asked for.
     """
-    n_pages = -(-cap // page_size)
-    offsets = spark.range(n_pages).select((F.col("id") * page_size).cast("int").alias("page_offset"))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for offset in batch["page_offset"]:
                 try:
-                    page = fetch(int(offset), page_size, since)
-                    out += [(int(offset), i, rec) for i, rec in enumerate(page)]
+                    rows = [(int(offset), i, rec) for i, rec in enumerate(fetch(int(offset), page_size, since))]
                 except Exception:  # a failed request ends paging at this page
-                    out.append((int(offset), -1, None))
-            yield pd.DataFrame(out, columns=["page_offset", "position", "record"])
-
-    return offsets.repartition(parallelism).mapInPandas(run, PAGE_DDL)
+                    log.exception("the station feed failed at offset %d", offset)
+                    rows = [(int(offset), FAILED_PAGE, None)]
+                yield pd.DataFrame(rows, columns=["page_offset", "position", "record"])
+
+    waves, first = [], 0
+    last = None if cap is None else -(-cap // page_size)
+    while last is None or first < last:
+        end = first + wave if last is None else min(first + wave, last)
+        offsets = spark.range(first, end, 1, end - first).select((F.col("id") * page_size).cast("int").alias("page_offset"))
+        waves.append(stored(offsets.mapInPandas(run, PAGE_DDL), "station_pages"))
+        full = waves[-1].groupBy("page_offset").agg(F.count("record").alias("n")).where(F.col("n") >= page_size).count()
+        if full < end - first:
+            break
+        first = end
+    return reduce(DataFrame.unionByName, waves)
 
 
 @dataclass
@@ -150,76 +161,64 @@ class FetchResult:
     failed: bool
 
 
-def cut_pages(pages: DataFrame, page_size: int = 100, cap: int = 5000) -> tuple[DataFrame, DataFrame]:
+def cut_pages(pages: DataFrame, page_size: int = 100, cap: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply a serial pager's stop rules to fetched pages.
 
-    Returns the kept records and a one-row-per-page summary with
-    ``kept`` and ``truncated`` flags. Pages are kept up to and including the
-    first short page (an empty page lands nothing), never past a failed
-    page, and no page after the one that makes the landed count reach the
-    cap.
+    Returns the kept records and a one-row-per-page summary with ``kept``, ``truncated``
+    and ``failed`` flags. Pages are kept up to and including the first short page (an empty
+    page lands nothing), never past a failed page, and, with a ``cap``, no page after the
+    one that makes the landed count reach it. An error past the stopping page doesn't count.
+    The window sees one row for each page.
     """
-    n_pages = -(-cap // page_size)
-    planned = pages.sparkSession.range(n_pages).select((F.col("id") * page_size).cast("int").alias("page_offset"))
-    counts = pages.groupBy("page_offset").agg(
-        F.count("record").alias("n"), F.count_if(F.col("position") < 0).alias("errors"))
+    most = pages.agg(F.max("page_offset")).first()[0]
+    planned = pages.sparkSession.range(0 if most is None else most // page_size + 1).select((F.col("id") * page_size).cast("int").alias("page_offset"))
+    counts = pages.groupBy("page_offset").agg(F.count("record").alias("n"), F.count_if(F.col("position") == FAILED_PAGE).alias("errors"))
     per_page = planned.join(counts, "page_offset", "left").fillna(0, ["n", "errors"])
-    w = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    stop_before = (F.max(((F.col("n") < page_size) | (F.col("errors") > 0)).cast("int")).over(w))
-    landed_before = F.sum("n").over(w)
-    summary = per_page.select(
-        "page_offset", "n", "errors",
-        F.coalesce(stop_before, F.lit(0)).alias("_stopped"),
-        F.coalesce(landed_before, F.lit(0)).alias("_landed_before"))
-    summary = summary.withColumn(
-        "kept", (F.col("_stopped") == 0) & (F.col("_landed_before") < cap) & (F.col("errors") == 0))
-    summary = summary.withColumn(
-        "truncated", F.col("kept") & (F.col("_landed_before") + F.col("n") >= cap) & (F.col("n") == page_size))
+    before = Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.coalesce(F.max(((F.col("n") < page_size) | (F.col("errors") > 0)).cast("int")).over(before), F.lit(0)) == 1
+    landed = F.coalesce(F.sum("n").over(before), F.lit(0))
+    room = F.lit(True) if cap is None else landed < cap
+    reached = F.lit(False) if cap is None else (landed + F.col("n") >= cap) & (F.col("n") == page_size)
+    summary = per_page.select("page_offset", "n", (~ended & room).alias("asked"), reached.alias("reached"), (F.col("errors") > 0).alias("error"))
+    summary = summary.select("page_offset", "n", (F.col("asked") & ~F.col("error")).alias("kept"),
+                             (F.col("asked") & F.col("reached")).alias("truncated"), (F.col("asked") & F.col("error")).alias("failed"))
     kept = summary.where("kept").select("page_offset")
-    records = pages.where(F.col("position") >= 0).join(kept, "page_offset", "left_semi")
-    return records, summary
+    return pages.where(F.col("position") >= 0).join(kept, "page_offset", "left_semi"), summary
 
 
 def land_station_fetch(spark: SparkSession, pages: DataFrame, bronze_root: str, run_log: RunLog,
-                       run_ts: dt.datetime = DEFAULT_RUN_TS, page_size: int = 100, cap: int = 5000) -> FetchResult:
+                       run_ts: dt.datetime = DEFAULT_RUN_TS, page_size: int = 100, cap: int | None = None) -> FetchResult:
     """Cut fetched pages, land the records in Bronze, then advance the bookmark.
 
-    Data is written before state: the run row that moves the bookmark is
-    appended only after a non-empty, complete landing; an empty fetch writes
-    nothing, and a fetch that failed part-way lands the pages before the
-    failure but logs the run as failed, so the bookmark stays.
-    A truncated fetch is reported so the caller can raise the cap.
+    Data is written before state: the run row that moves the bookmark is appended only after
+    a non-empty, complete landing; an empty fetch writes nothing, and a fetch that failed
+    part-way lands the pages before the failure but logs the run as failed, so the bookmark
+    stays. Without a ``cap`` all pages land. A fetch that a cap cut short is logged as
+    truncated: give one only where the rest isn't wanted.
     """
     prepare(spark)
+    pages = stored(pages, "station_pages")
     records, summary = cut_pages(pages, page_size, cap)
-    stats = summary.agg(F.count_if("kept").alias("pages"), F.max(F.col("truncated").cast("int")).alias("t"),
-                        F.max((F.col("errors") > 0).cast("int")).alias("e")).first()
-    records = records.persist()
-    n = records.count()
-    truncated, failed = bool(stats.t), bool(stats.e)
-    if n == 0:
+    stats = summary.agg(F.count_if("kept").alias("pages"), F.max("truncated").alias("truncated"), F.max("failed").alias("failed"),
+                        F.sum(F.when(F.col("kept"), F.col("n"))).alias("records")).first()
+    truncated, failed = bool(stats.truncated), bool(stats.failed)
+    if not stats.records:
         run_log.record("ev_stations", run_ts, "failed" if failed else "empty", None)
-        records.unpersist()
         return FetchResult(spark.createDataFrame([], PAGE_DDL), 0, False, failed)
     out = bronze_dir(bronze_root, "ev_stations", run_ts)
-    records.orderBy("page_offset", "position").select("record").coalesce(1).write.mode("overwrite").text(out)
-    status = "failed" if failed else "truncated" if truncated else "success"
-    run_log.record("ev_stations", run_ts, status, int(stats.pages))
+    records.orderBy("page_offset", "position").select("record").write.mode("overwrite").text(out)
+    run_log.record("ev_stations", run_ts, "failed" if failed else "truncated" if truncated else "success", int(stats.pages))
     if truncated:
         log.warning("station fetch reached the cap of %d records; raise it to fetch the rest", cap)
-    landed = spark.read.text(out).count()
-    log.info("landed %d station records (%d read back) in %s", n, landed, out)
-    result = FetchResult(records, int(stats.pages), truncated, failed)
-    return result
+    log.info("landed %d station records in %s", stats.records, out)
+    return FetchResult(records, int(stats.pages), truncated, failed)
 
 
 def landed_records(result: FetchResult, run_ts: dt.datetime) -> DataFrame:
     """One row per landed record: page_offset, position, station_id, run_ts."""
-    v = F.try_parse_json(F.col("record"))
-    sid = F.when(F.schema_of_variant(F.try_variant_get(v, "$.ID", "variant")).rlike("^(TINYINT|SMALLINT|INT|BIGINT)$"),
-                 F.try_variant_get(v, "$.ID", "bigint"))
-    return result.records.select(F.col("page_offset").cast("int"), F.col("position").cast("int"),
-                                 sid.alias("station_id"), F.lit(utc(run_ts)).cast("timestamp").alias("run_ts"))
+    rows = result.records.withColumn("_w", J.parse_wrapped(F.col("record"))).withColumn("_id", J.sub(J.parsed_value(F.col("_w")), "$.ID"))
+    return rows.select(F.col("page_offset").cast("int"), F.col("position").cast("int"), J.integral(F.col("_id")).alias("station_id"),
+                       F.lit(utc(run_ts)).cast("timestamp").alias("run_ts"))
 
 
 # ---------------------------------------------------------- weather lookup
@@ -228,7 +227,7 @@ WEATHER_RESULT_DDL = "lat_round double, lon_round double, fetched boolean, inges
 
 
 def http_weather(zones: DataFrame, fetch: Callable[[float, float], str | None], calls_per_minute: int = 60,
-                 parallelism: int = 1) -> DataFrame:
+                 parallelism: int = 8) -> DataFrame:
     """Look up current weather once per zone with ``fetch(lat, lon)`` on executors.
 
     Each task spends an equal share of the calls-per-minute budget, so the
@@ -258,7 +257,8 @@ def tag_readings(found: DataFrame, run_ts: dt.datetime) -> DataFrame:
     the lookup failed). The payload is the response object with
     ``_lat_round``, ``_lon_round`` and ``_ingested_at`` set.
     """
-    obj = F.try_variant_get(F.try_parse_json(F.col("line")), "$", "map<string,variant>")
+    found = found.withColumn("_w", J.parse_wrapped(F.col("line"))).withColumn("_o", F.try_variant_get(J.parsed_value(F.col("_w")), "$", "map<string,variant>"))
+    obj = F.col("_o")
     body = F.map_filter(obj, lambda k, v: ~k.isin("_lat_round", "_lon_round", "_ingested_at"))
     stamp = C.iso_micros_text(F.lit(utc(run_ts)).cast("timestamp"))
     tags = F.create_map(
@@ -276,7 +276,7 @@ def land_weather(spark: SparkSession, tagged: DataFrame, bronze_root: str, run_l
                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Land fetched payloads in Bronze, report failed zones, then save the bookmark."""
     prepare(spark)
-    tagged = tagged.persist()
+    tagged = stored(tagged, "weather_responses")
     stats = tagged.agg(F.count_if("fetched").alias("ok"), F.count_if(~F.col("fetched")).alias("failed")).first()
     if stats.failed:
         log.warning("%d weather zones failed lookup", stats.failed)

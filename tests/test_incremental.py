@@ -50,7 +50,7 @@ def test_paging_stops_at_short_page_and_cap(spark, scratch_dir):
     full = feeds.land_station_fetch(spark, feeds.http_pages(spark, pages_from(FAKE), None, 100, 5000),
                                     f"{scratch_dir}/b1", log, RUN)
     assert full.records.count() == 250 and not full.truncated
-    assert log.bookmark("ev_stations", RUN) == RUN.replace(tzinfo=None)
+    assert log.bookmark("ev_stations", RUN) == RUN
     capped = feeds.land_station_fetch(spark, feeds.http_pages(spark, pages_from(FAKE), None, 100, 150),
                                       f"{scratch_dir}/b2", feeds.RunLog(spark, f"{scratch_dir}/log2"), RUN, 100, 150)
     assert capped.records.count() == 200 and capped.truncated
