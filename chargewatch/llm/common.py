@@ -67,3 +67,8 @@ def is_share(key: str, parts: int, part: int) -> Column:
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_where(spans: Column, field: str, value: str | int) -> Column:
+    """How many spans have that value."""
+    return F.size(F.filter(spans, lambda s: s[field] == value)).cast("long")

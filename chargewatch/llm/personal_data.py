@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewatch.llm.common import landed, listed, per_text
+from chargewatch.llm.common import count_where, landed, listed, per_text
 from chargewatch.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -153,6 +153,6 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document has personal data, with counts and a digest of the known forms."""
     rows = with_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
+    counts = [count_where(F.col("spans"), "kind", kind).alias(f"n_{kind}") for kind in KINDS]
     basic = F.filter("spans", lambda s: s["rank"] < len(KINDS))
     return rows.select("doc_id", *counts, F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

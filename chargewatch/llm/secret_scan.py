@@ -19,7 +19,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewatch.llm.common import landed, listed, unused
+from chargewatch.llm.common import count_where, landed, listed, unused
 from chargewatch.sources.tables import read_table
 
 
@@ -164,7 +164,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document has secrets, with counts and a digest of the basic kinds."""
     rows, spans = with_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     rows = landed(rows.select("doc_id", F.col(spans).alias("found")), "secret_spans")
-    counts = [F.size(F.filter("found", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE]
+    counts = [count_where(F.col("found"), "kind", rule.kind).alias(f"n_{rule.kind}") for rule in BASE]
     basic = F.filter("found", lambda s: s["rank"] < len(BASE))
     return rows.select("doc_id", *counts, F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
