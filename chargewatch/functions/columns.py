@@ -87,17 +87,19 @@ def sum_cents(c: Column | str) -> Column:
     return F.sum(cents(c)).cast("double")
 
 
-def mean_half_up(total: Column, n: Column, digits: int = 1) -> Column:
-    """Exact mean of integers rounded half up: (total / n) to ``digits`` places.
+def mean_half_up(value: Column | str, digits: int = 1) -> Column:
+    """Mean of the non-null values, rounded half up (away from zero); null without any.
 
-    ``total`` and ``n`` are integral; the rounding is done in integer
-    arithmetic, so no intermediate rounding can move a tie.
+    Values count to six decimals. Sums and the rounding are done in whole numbers, so
+    neither the order of rows nor an intermediate rounding can move a tie.
     """
-    scale = 10**digits
-    num = total.cast("decimal(38,0)") * F.lit(2 * scale) + n.cast("decimal(38,0)")
-    den = n.cast("decimal(38,0)") * F.lit(2)
-    q = (num - num % den) / den
-    return F.when(n > 0, q.cast("double") / F.lit(float(scale)))
+    value = F.col(value) if isinstance(value, str) else value
+    scale, unit = 10**digits, 10**6
+    total = (F.sum(value.cast("decimal(28,6)")) * F.lit(unit)).cast("decimal(38,0)")
+    count = F.count(value).cast("decimal(20,0)") * F.lit(unit)
+    num, den = F.abs(total) * F.lit(2 * scale) + count, count * F.lit(2)
+    rounded = F.signum(total) * ((num - num % den) / den).cast("double") / F.lit(float(scale))
+    return F.when(F.count(value) > 0, rounded)
 
 
 def revenue_at_risk(is_operational: Column, power_kw: Column, energy_rate: str) -> Column:

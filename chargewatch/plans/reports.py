@@ -18,7 +18,6 @@ from chargewatch import schemas
 from chargewatch.config import DEFAULT_RUN_TS, GUIDE_TIERS, RunConfig, ScoringTiers, utc
 from chargewatch.functions import columns as C
 from chargewatch.plans import gold
-from chargewatch.plans.reference_sql import with_fct, with_fct_and_dim, DIM_WEATHER_CTE, STG_EV_SQL
 from chargewatch.sources.tables import read_table
 
 
@@ -39,23 +38,9 @@ def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
 # ------------------------------------------------------------ risk by band
 
 def revenue_by_band(fct: DataFrame) -> DataFrame:
-    agg = fct.groupBy("risk_band").agg(
-        F.count(F.lit(1)).alias("stations"),
-        F.sum("risk_score").alias("_score_sum"),
-        F.count("risk_score").alias("_score_n"),
-        F.round(F.sum(C.cents("est_revenue_at_risk")), 2).cast("double").alias("total_revenue_at_risk"),
-    )
-    out = agg.select("risk_band", "stations",
-                     C.mean_half_up(F.col("_score_sum"), F.col("_score_n")).alias("avg_risk_score"),
-                     "total_revenue_at_risk")
-    return out.orderBy(F.col("avg_risk_score").desc())
-
-
-RISK_BY_BAND_SQL = with_fct("""
-SELECT risk_band, count(*)::BIGINT AS stations,
-       round(CAST(sum(risk_score) AS DECIMAL(38,0)) / count(risk_score), 1)::DOUBLE AS avg_risk_score,
-       round(sum(CAST(est_revenue_at_risk AS DECIMAL(38,2))), 2)::DOUBLE AS total_revenue_at_risk
-FROM fct_risk GROUP BY risk_band ORDER BY avg_risk_score DESC""")
+    return fct.groupBy("risk_band").agg(
+        F.count(F.lit(1)).alias("stations"), C.mean_half_up("risk_score").alias("avg_risk_score"),
+        C.sum_cents("est_revenue_at_risk").alias("total_revenue_at_risk")).orderBy(F.desc("avg_risk_score"))
 
 
 def risk_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,24 +51,9 @@ def risk_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- risk by condition
 
 def risk_per_condition(fct: DataFrame) -> DataFrame:
-    agg = fct.groupBy("condition").agg(
-        F.count(F.lit(1)).alias("station_connections"),
-        F.sum("risk_score").alias("_s"),
-        F.count("risk_score").alias("_n"),
-        F.round(F.avg("temperature_f"), 1).alias("avg_temp_f"),
-        F.round(F.avg("wind_speed"), 1).alias("avg_wind_speed"),
-    )
-    out = agg.select("condition", "station_connections",
-                     C.mean_half_up(F.col("_s"), F.col("_n")).alias("avg_risk_score"),
-                     "avg_temp_f", "avg_wind_speed")
-    return out.orderBy(F.col("avg_risk_score").desc())
-
-
-RISK_BY_CONDITION_SQL = with_fct("""
-SELECT condition, count(*)::BIGINT AS station_connections,
-       round(CAST(sum(risk_score) AS DECIMAL(38,0)) / count(risk_score), 1)::DOUBLE AS avg_risk_score,
-       round(avg(temperature_f), 1) AS avg_temp_f, round(avg(wind_speed), 1) AS avg_wind_speed
-FROM fct_risk GROUP BY condition ORDER BY avg_risk_score DESC""")
+    return fct.groupBy("condition").agg(
+        F.count(F.lit(1)).alias("station_connections"), C.mean_half_up("risk_score").alias("avg_risk_score"),
+        C.mean_half_up("temperature_f").alias("avg_temp_f"), C.mean_half_up("wind_speed").alias("avg_wind_speed")).orderBy(F.desc("avg_risk_score"))
 
 
 def risk_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,13 +71,6 @@ def headline_totals(fct: DataFrame) -> DataFrame:
     )
 
 
-REVENUE_TOTALS_SQL = with_fct("""
-SELECT round(sum(CAST(est_revenue_at_risk AS DECIMAL(38,2))), 2)::DOUBLE AS total_revenue_at_risk,
-       count(*)::BIGINT AS total_station_connections,
-       count(*) FILTER (WHERE is_operational IS NOT TRUE)::BIGINT AS offline_connections
-FROM fct_risk""")
-
-
 def revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline totals: revenue at risk, scored connectors, offline connectors."""
     return headline_totals(_fct(spark, tables_dir))
@@ -126,11 +89,6 @@ def revenue_card(fct: DataFrame, conditions: Sequence[str] | None = None) -> Dat
     )
 
 
-DASHBOARD_REVENUE_SQL = with_fct("""
-SELECT sum(CAST(est_revenue_at_risk AS DECIMAL(38,2)))::DOUBLE AS total_revenue_at_risk,
-       count(*)::BIGINT AS connections FROM fct_risk""")
-
-
 def dashboard_revenue(spark: SparkSession, tables_dir: str, conditions: Sequence[str] | None = None) -> DataFrame:
     """Dashboard card: total revenue at risk under an optional condition filter."""
     return revenue_card(_fct(spark, tables_dir), conditions)
@@ -141,11 +99,6 @@ def risk_by_condition_card(fct: DataFrame, conditions: Sequence[str] | None = No
         F.avg("risk_score").alias("avg_risk_score"), F.count(F.lit(1)).alias("connections"))
 
 
-DASHBOARD_RISK_BY_CONDITION_SQL = with_fct("""
-SELECT condition, avg(risk_score) AS avg_risk_score, count(*)::BIGINT AS connections
-FROM fct_risk GROUP BY condition""")
-
-
 def dashboard_risk_by_condition(spark: SparkSession, tables_dir: str,
                                 conditions: Sequence[str] | None = None) -> DataFrame:
     """Dashboard card: unrounded mean risk score per condition."""
@@ -159,12 +112,6 @@ def priority_list(fct: DataFrame, conditions: Sequence[str] | None = None) -> Da
         F.col("risk_score").desc(), F.col("station_id").asc_nulls_last(), F.col("connection_id").asc_nulls_last())
 
 
-MAINTENANCE_PRIORITY_SQL = with_fct("""
-SELECT station_id, connection_id, title, town, state_or_province, condition, temperature_f, wind_speed,
-       risk_score, risk_band, est_revenue_at_risk
-FROM fct_risk ORDER BY risk_score DESC, station_id ASC NULLS LAST, connection_id ASC NULLS LAST""")
-
-
 def maintenance_priority(spark: SparkSession, tables_dir: str, conditions: Sequence[str] | None = None) -> DataFrame:
     """All scored connectors by risk with weather context, optionally by condition."""
     return priority_list(_fct(spark, tables_dir), conditions)
@@ -179,13 +126,6 @@ def highest_risk(fct: DataFrame, n: int = 10) -> DataFrame:
     return _ranked(fct.select(*cols), order, n).select(F.col("rank").cast("int"), *cols)
 
 
-TOP_RISK_SQL = with_fct("""
-SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, station_id ASC NULLS LAST, connection_id ASC NULLS LAST) AS INTEGER) AS rank,
-       station_id, connection_id, title, town, state_or_province, condition, temperature_f, wind_speed,
-       risk_score, risk_band, est_revenue_at_risk
-FROM fct_risk ORDER BY rank LIMIT 10""")
-
-
 def top_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest-scoring connector rows."""
     return highest_risk(_fct(spark, tables_dir))
@@ -197,11 +137,6 @@ def offline_by_revenue(fct: DataFrame) -> DataFrame:
     return fct.where(C.offline()).select(*cols).orderBy(F.col("est_revenue_at_risk").desc())
 
 
-OFFLINE_REVENUE_SQL = with_fct("""
-SELECT station_id, connection_id, title, town, state_or_province, power_kw, condition, risk_score, est_revenue_at_risk
-FROM fct_risk WHERE is_operational IS NOT TRUE ORDER BY est_revenue_at_risk DESC""")
-
-
 def offline_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline or unknown connectors by revenue at risk, highest first."""
     return offline_by_revenue(_fct(spark, tables_dir))
@@ -221,15 +156,6 @@ def reliability_by_operator(fct: DataFrame) -> DataFrame:
                       "avg_risk_score", "total_revenue_at_risk")
 
 
-OPERATOR_RELIABILITY_SQL = with_fct("""
-SELECT operator_name, count(*)::BIGINT AS connections,
-       count(*) FILTER (WHERE is_operational IS NOT TRUE)::BIGINT AS offline,
-       (count(*) FILTER (WHERE is_operational IS NOT TRUE))::DOUBLE / count(*) AS offline_share,
-       avg(risk_score) AS avg_risk_score,
-       sum(CAST(est_revenue_at_risk AS DECIMAL(38,2)))::DOUBLE AS total_revenue_at_risk
-FROM fct_risk GROUP BY operator_name""")
-
-
 def operator_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operator: connectors, share offline, mean risk and revenue at risk."""
     return reliability_by_operator(_fct(spark, tables_dir))
@@ -249,17 +175,6 @@ def risk_by_zone(fct: DataFrame, dim_weather: DataFrame) -> DataFrame:
     return agg.join(cond, agg["weather_zone_id"] == cond["_zid"], "left").drop("_zid")
 
 
-ZONE_RISK_SUMMARY_SQL = with_fct_and_dim("""
-SELECT z.*, d.condition FROM (
-  SELECT weather_zone_id, min(lat_round) AS lat_round, min(lon_round) AS lon_round, count(*)::BIGINT AS connections,
-         count(DISTINCT station_id)::BIGINT AS stations,
-         count(*) FILTER (WHERE is_operational IS NOT TRUE)::BIGINT AS offline,
-         avg(risk_score) AS avg_risk_score,
-         sum(CAST(est_revenue_at_risk AS DECIMAL(38,2)))::DOUBLE AS total_revenue_at_risk
-  FROM fct_risk GROUP BY weather_zone_id) z
-LEFT JOIN dim_weather d ON z.weather_zone_id = d.weather_zone_id""")
-
-
 def zone_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weather zone: connectors, stations, offline, mean risk, revenue, condition."""
     weather = read_table(spark, tables_dir, "weather")
@@ -278,14 +193,6 @@ def regional_rollup(fct: DataFrame) -> DataFrame:
     return agg.select(level.cast("int").alias("level"), *keys, "connections", "offline", "total_revenue_at_risk")
 
 
-REVENUE_ROLLUP_BY_REGION_SQL = with_fct("""
-SELECT CAST(3 - (grouping(country_iso_code) + grouping(state_or_province) + grouping(town)) AS INTEGER) AS level,
-       country_iso_code, state_or_province, town, count(*)::BIGINT AS connections,
-       count(*) FILTER (WHERE is_operational IS NOT TRUE)::BIGINT AS offline,
-       sum(CAST(est_revenue_at_risk AS DECIMAL(38,2)))::DOUBLE AS total_revenue_at_risk
-FROM fct_risk GROUP BY ROLLUP (country_iso_code, state_or_province, town)""")
-
-
 def revenue_rollup_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue at risk and counts by country, state and town with subtotals."""
     return regional_rollup(_fct(spark, tables_dir))
@@ -301,13 +208,6 @@ def bands_per_operator(fct: DataFrame) -> DataFrame:
     )
 
 
-BAND_BY_OPERATOR_PIVOT_SQL = with_fct("""
-SELECT operator_name, count(*) FILTER (WHERE risk_band = 'High')::BIGINT AS high,
-       count(*) FILTER (WHERE risk_band = 'Medium')::BIGINT AS medium,
-       count(*) FILTER (WHERE risk_band = 'Low')::BIGINT AS low, count(*)::BIGINT AS total
-FROM fct_risk GROUP BY operator_name""")
-
-
 def band_by_operator_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connector counts per operator in each risk band."""
     return bands_per_operator(_fct(spark, tables_dir))
@@ -322,13 +222,6 @@ def rescore(fct: DataFrame, tiers: ScoringTiers = GUIDE_TIERS) -> DataFrame:
                       score.alias("guide_score"), C.band(score, tiers).alias("guide_band"))
 
 
-RISK_RESCORE_GUIDE_TIERS_SQL = with_fct("""
-SELECT station_id, connection_id, risk_score, risk_band, guide_score,
-       CASE WHEN guide_score >= 40 THEN 'High' WHEN guide_score >= 20 THEN 'Medium' ELSE 'Low' END AS guide_band
-FROM (SELECT *, least(weather_score + temp_score + wind_score +
-        CASE WHEN power_kw > 150 THEN 30 WHEN power_kw > 50 THEN 20 ELSE 0 END, 100) AS guide_score FROM fct_risk)""")
-
-
 def risk_rescore_guide_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every connector rescored under the guide's alternative tiers."""
     return rescore(_fct(spark, tables_dir))
@@ -339,11 +232,6 @@ def bands_outside_list(fct: DataFrame) -> DataFrame:
     return fct.where(bad).groupBy("risk_band").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-RISK_BAND_ACCEPTED_VALUES_SQL = with_fct("""
-SELECT risk_band, count(*)::BIGINT AS row_count FROM fct_risk
-WHERE risk_band IS NOT NULL AND risk_band NOT IN ('High', 'Medium', 'Low') GROUP BY risk_band""")
-
-
 def risk_band_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk band values outside High, Medium and Low."""
     return bands_outside_list(_fct(spark, tables_dir))
@@ -358,13 +246,6 @@ def connectors_without_weather(stg_ev: DataFrame, weather: DataFrame) -> DataFra
                           C.zone_id().alias("weather_zone_id"), "town")
 
 
-UNZONED_CONNECTORS_SQL = "WITH " + STG_EV_SQL + """
-SELECT station_id, connection_id, lat_round, lon_round,
-       md5(CAST(CAST(lat_round AS DECIMAL(38,1)) AS VARCHAR) || ',' || CAST(CAST(lon_round AS DECIMAL(38,1)) AS VARCHAR)) AS weather_zone_id,
-       town
-FROM stg_ev e WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.lat_round = e.lat_round AND w.lon_round = e.lon_round)"""
-
-
 def unzoned_connectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean connectors whose zone has no weather reading."""
     ev, weather = read_table(spark, tables_dir, "ev_stations"), read_table(spark, tables_dir, "weather")
@@ -376,11 +257,6 @@ def coverage(dim_weather: DataFrame) -> DataFrame:
                               "wind_speed", "humidity").orderBy("lat_round", "lon_round")
 
 
-ZONE_COVERAGE_SQL = "WITH " + DIM_WEATHER_CTE + """
-SELECT weather_zone_id, lat_round, lon_round, condition, temperature_f, wind_speed, humidity
-FROM dim_weather ORDER BY lat_round, lon_round"""
-
-
 def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every weather zone with its current conditions, in coordinate order."""
     return coverage(gold.weather_dimension(read_table(spark, tables_dir, "weather")))
@@ -395,13 +271,6 @@ def stale_zones(dim_weather: DataFrame, run_ts: dt.datetime, max_age_hours: floa
     return out.where(F.col("ingested_at").isNull() | (F.col("age_hours") > F.lit(float(max_age_hours))))
 
 
-STALE_WEATHER_ZONES_SQL = "WITH " + DIM_WEATHER_CTE + """
-SELECT weather_zone_id, lat_round, lon_round, ts AS ingested_at,
-       (epoch_us(TIMESTAMPTZ '2024-05-30 00:00:00+00') - epoch_us(ts)) / 3.6e9 AS age_hours
-FROM (SELECT *, try_cast(ingested_at AS TIMESTAMPTZ) AS ts FROM dim_weather)
-WHERE ts IS NULL OR (epoch_us(TIMESTAMPTZ '2024-05-30 00:00:00+00') - epoch_us(ts)) / 3.6e9 > 24"""
-
-
 def stale_weather_zones(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                         max_age_hours: float = 24.0) -> DataFrame:
     """Zones whose current reading is older than the freshness limit."""

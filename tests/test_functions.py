@@ -71,7 +71,9 @@ def test_bands_and_guide_tiers(spark):
     assert [r.p for r in kw.select(C.power_points(F.col("p"), GUIDE_TIERS).alias("p")).collect()] == [20, 30, 20]
 
 
-def test_mean_half_up_uses_exact_integer_arithmetic(spark):
-    df = spark.createDataFrame([(1, 20), (3, 2), (-1, 0)], "s long, n long")
-    got = [r.m for r in df.select(C.mean_half_up(F.col("s"), F.col("n"), 1).alias("m")).collect()]
-    assert got == [0.1, 1.5, None]
+def test_mean_half_up_is_exact(spark):
+    # 0.9499999 over many rows must not become 1.0, as it does when the division rounds first
+    rows = spark.range(9_999_999).select((F.col("id") < 9_499_998).cast("int").alias("x"))
+    assert rows.agg(C.mean_half_up("x")).first()[0] == 0.9
+    small = lambda *values: spark.createDataFrame([(v,) for v in values], "x double").agg(C.mean_half_up("x")).first()[0]
+    assert (small(0.25), small(-0.25), small(1.0, 2.1), small(None), small(0.1, 0.2)) == (0.3, -0.3, 1.6, None, 0.2)

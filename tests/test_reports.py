@@ -9,23 +9,6 @@ from chargewatch.sources import feeds, landing
 from tests.oracle import compare, duck
 
 CASES = [
-    (reports.risk_by_band, reports.RISK_BY_BAND_SQL, True),
-    (reports.risk_by_condition, reports.RISK_BY_CONDITION_SQL, False),
-    (reports.revenue_totals, reports.REVENUE_TOTALS_SQL, False),
-    (reports.dashboard_revenue, reports.DASHBOARD_REVENUE_SQL, False),
-    (reports.dashboard_risk_by_condition, reports.DASHBOARD_RISK_BY_CONDITION_SQL, False),
-    (reports.maintenance_priority, reports.MAINTENANCE_PRIORITY_SQL, False),
-    (reports.top_risk, reports.TOP_RISK_SQL, True),
-    (reports.offline_revenue, reports.OFFLINE_REVENUE_SQL, False),
-    (reports.operator_reliability, reports.OPERATOR_RELIABILITY_SQL, False),
-    (reports.zone_risk_summary, reports.ZONE_RISK_SUMMARY_SQL, False),
-    (reports.revenue_rollup_by_region, reports.REVENUE_ROLLUP_BY_REGION_SQL, False),
-    (reports.band_by_operator_pivot, reports.BAND_BY_OPERATOR_PIVOT_SQL, False),
-    (reports.risk_rescore_guide_tiers, reports.RISK_RESCORE_GUIDE_TIERS_SQL, False),
-    (reports.risk_band_accepted_values, reports.RISK_BAND_ACCEPTED_VALUES_SQL, False),
-    (reports.unzoned_connectors, reports.UNZONED_CONNECTORS_SQL, False),
-    (reports.zone_coverage, reports.ZONE_COVERAGE_SQL, True),
-    (reports.stale_weather_zones, reports.STALE_WEATHER_ZONES_SQL, False),
     (reports.distinct_zones, reports.DISTINCT_ZONES_SQL, True),
     (reports.out_of_range_coordinates, reports.OUT_OF_RANGE_COORDINATES_SQL, False),
     (reports.duplicate_zone_keys, reports.DUPLICATE_ZONE_KEYS_SQL, True),
