@@ -9,15 +9,18 @@ before the latest and applied to the latest run.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargewatch.functions import columns as C
-from chargewatch.operators.logistic import binomial_cells, fit_logistic
 from chargewatch.plans.gold import history_rows
 from chargewatch.plans.history import distinct_history
+from chargewatch.session import stored
 from chargewatch.sources.tables import read_table
 
 SCORE_TERMS = ["weather_score", "temp_score", "wind_score", "power_score"]
@@ -29,18 +32,38 @@ def labelled_history(history: DataFrame) -> DataFrame:
     return rows.withColumn("y", C.offline().cast("int"))
 
 
+class NoMaximum(RuntimeError):
+    """The likelihood has no single maximum: separated classes or collinear components."""
+
+
+#: Beyond this a coefficient (per standard deviation) only grows because the classes are separated.
+LARGEST_EFFECT = 30.0
+
+
 def calibrate(history: DataFrame) -> DataFrame:
-    """Coefficients of the score components; a component that never varies is
-    not identifiable, so it is left out of the fit and reported as null."""
-    rows = labelled_history(history)
-    cells = binomial_cells(rows, SCORE_TERMS, "y").persist()
-    spread = cells.agg(*[(F.max(t) > F.min(t)).alias(t) for t in SCORE_TERMS]).first()
-    varying = [t for t in SCORE_TERMS if spread[t]]
-    beta, n = fit_logistic(cells, varying)
-    cells.unpersist()
-    fitted = dict(zip(varying, (float(b) for b in beta[1:])))
-    terms = [("intercept", float(beta[0]))] + [(t, fitted.get(t)) for t in SCORE_TERMS]
-    return history.sparkSession.createDataFrame(terms + [("rows", float(n))], "term string, coefficient double")
+    """Maximum-likelihood weights of the score components; fails where there are none.
+
+    A component that never varies can't be weighed: it is left out of the fit and its
+    coefficient is null. Rows with equal components are fitted as one weighted row.
+    """
+    cells = labelled_history(history).groupBy(*SCORE_TERMS).agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("y").alias("share"))
+    cells = stored(cells.select(*(F.col(t).cast("double") for t in SCORE_TERMS), "n", "share"), "calibration_cells")
+    facts = cells.agg(F.sum("n").alias("rows"), *(F.stddev_pop(t).alias(t) for t in SCORE_TERMS)).first()
+    varying = [t for t in SCORE_TERMS if facts[t]]
+    shares = cells.agg(F.min("share"), F.max("share")).first()
+    if not facts.rows or shares[1] == 0 or shares[0] == 1:
+        raise NoMaximum("all connectors have the same state, or there are none")
+    rows = VectorAssembler(inputCols=varying, outputCol="features").transform(cells)
+    if varying:
+        together = Correlation.corr(rows, "features").first()[0].toArray()
+        if np.linalg.cond(together) > 1e10:
+            raise NoMaximum("components are collinear")
+    model = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="share", weightCol="n", maxIter=100, tol=1e-10).fit(rows)
+    fitted, intercept = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True)), float(model.intercept)
+    if any(abs(fitted[t]) * facts[t] > LARGEST_EFFECT for t in varying) or model.summary.numIterations >= 100:
+        raise NoMaximum("the components separate the classes")
+    terms = [("intercept", intercept), *((t, fitted.get(t)) for t in SCORE_TERMS), ("rows", float(facts.rows))]
+    return history.sparkSession.createDataFrame(terms, "term string, coefficient double")
 
 
 def risk_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,11 +108,11 @@ def connector_runs(history: DataFrame) -> DataFrame:
 
 
 def predict_outages(history: DataFrame) -> DataFrame:
-    runs = connector_runs(history)
-    latest = runs.agg(F.max("scored_at").alias("_latest"))
-    runs = runs.crossJoin(F.broadcast(latest))
-    train = runs.where(F.col("scored_at") < F.col("_latest"))
-    score = runs.where(F.col("scored_at") == F.col("_latest"))
+    """Train on all runs before the latest, and score that; features are computed once."""
+    runs = stored(connector_runs(history), "connector_runs")
+    latest = runs.agg(F.unix_micros(F.max("scored_at"))).first()[0]
+    train = runs.where(F.unix_micros("scored_at") < F.lit(latest))
+    score = runs.where(F.unix_micros("scored_at") == F.lit(latest))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.001, maxIter=50, tol=1e-6).fit(
         assembler.transform(train))

@@ -1,24 +1,22 @@
 """Keep the Silver snapshots current from newly landed files only.
 
-A Structured Streaming file source picks up each landed file once, in any
-folder below the source folder (landings are dated subfolders); its
-checkpoint records progress, so a restart resumes without loss or double
-counting. Each micro-batch is flattened by the batch rules and merged into
-a versioned merge-state table with ``foreachBatch``: newest row per key
-over (state union batch), written as version ``batch=<id>``. A replayed
-batch id rewrites the same version from the same base, so replays are
-idempotent. Because the newest-row rule is a total order, the final state
-equals a full rebuild whatever the batch boundaries or file order.
-
-The merge state keeps the tie-break columns (landed_at, file_path,
-line_no, element_index); the published snapshot drops them and is stamped
-with the run time of the final batch.
+A Structured Streaming file source picks up each landed file once, in any folder below the
+source folder (landings are dated subfolders); its checkpoint records progress, so a restart
+resumes without loss or double counting. ``foreachBatch`` flattens each micro-batch by the
+batch rules and writes only the newest row of each key in it, so a batch costs what it
+changes. Reading merges these changes with the last base; once enough have gathered they
+are merged into a new base. A replayed batch writes the same folder again, and because the
+newest-row rule is a total order, neither replays nor batch boundaries change the result.
+
+The state keeps the tie-break columns (landed_at, file_path, line_no, element_index); the
+published snapshot drops them and is stamped with the run time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ from chargewatch.config import DEFAULT_RUN_TS, utc
 from chargewatch.operators.dedup import latest_per_key
 from chargewatch.operators.flatten import station_rows, weather_rows
 from chargewatch.plans import silver
-from chargewatch.session import prepare
+from chargewatch.session import complete_folders, prepare
 from chargewatch.sources import bronze
 
 log = logging.getLogger(__name__)
@@ -39,41 +37,55 @@ STATION_STATE_COLS = [c for c in schemas.EV_NAMES if c not in ("valid_from", "va
 WEATHER_STATE_COLS = [c for c in schemas.WEATHER_NAMES if c != "processed_at"] + ["landed_at", "file_path", "line_no"]
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+#: Changes of so many batches are merged into a new base.
+MOST_CHANGES = 16
 
 
 class StreamMerge:
-    """Merge micro-batches of landed lines into a keyed merge-state table."""
+    """The newest row of each key over all micro-batches, as a base and later changes."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, flatten, keys: list[str], order, state_cols: list[str]):
-        self.spark, self.state_dir = spark, state_dir.rstrip("/")
+    def __init__(self, spark: SparkSession, state_dir: str, flatten, keys: list[str], order, state_cols: list[str], most_changes: int = MOST_CHANGES):
+        self.spark, self.state_dir, self.most_changes = spark, state_dir.rstrip("/"), most_changes
         self.flatten, self.keys, self.order, self.state_cols = flatten, keys, order, state_cols
+        self.written: set[str] = set()
 
-    def base(self, before: int) -> DataFrame | None:
-        done = [v for v in _versions(self.spark, self.state_dir) if v < before]
-        return self.spark.read.parquet(f"{self.state_dir}/batch={done[-1]}") if done else None
+    def _complete(self, kind: str) -> list[tuple[int, str]]:
+        found = complete_folders(self.spark, f"{self.state_dir}/{kind}=*")
+        return sorted((int(path.rsplit("=", 1)[1]), path) for path in found)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.state_dir}/{name}")
+        self.written.add(name)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what a micro-batch changes."""
         rows = self.flatten(bronze.records(batch.select(*bronze.LINE_COLUMNS))).select(*self.state_cols)
-        prior = self.base(batch_id)
-        union = rows if prior is None else prior.select(*self.state_cols).unionByName(rows)
-        merged = latest_per_key(union, self.keys, self.order)
-        merged.write.mode("overwrite").parquet(f"{self.state_dir}/batch={batch_id}")
+        self._write(latest_per_key(rows, self.keys, self.order), f"batch={batch_id}")
+        changes = self._changes()
+        if len(changes) >= self.most_changes:
+            last = changes[-1][0]
+            self._write(self.current(), f"base={last}")
+            self._drop([f"batch={number}" for number, _ in changes])
         log.info("merged batch %d into %s", batch_id, self.state_dir)
 
+    def _changes(self) -> list[tuple[int, str]]:
+        base = self._complete("base")
+        return [part for part in self._complete("batch") if not base or part[0] > base[-1][0]]
+
+    def _drop(self, names: list[str]) -> None:
+        """Delete merged changes that this run wrote; those of earlier runs stay, unread."""
+        for name in self.written.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.discard(name)
+
     def current(self) -> DataFrame | None:
-        return self.base(1 << 62)
+        """The newest row of each key, or None before the first batch."""
+        paths = [path for _, path in [*self._complete("base")[-1:], *self._changes()]]
+        if not paths:
+            return None
+        parts = [self.spark.read.parquet(path).select(*self.state_cols) for path in paths]
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
 
 
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, merge: StreamMerge, files_per_batch: int,

@@ -12,7 +12,8 @@ from chargewatch import schemas
 from chargewatch.plans import checks, gold, models, silver
 from chargewatch.plans.gold import StatusHistory
 from chargewatch.sources import feeds, landing
-from chargewatch.streaming.silver_stream import stream_station_silver
+from chargewatch.streaming import silver_stream
+from chargewatch.streaming.silver_stream import stream_station_silver, stream_weather_silver
 
 RUN = dt.datetime(2024, 5, 30, tzinfo=dt.timezone.utc)
 
@@ -150,3 +151,67 @@ def test_stream_resumes_after_a_stop_without_loss_or_double_counting(spark, data
     resumed = stream_station_silver(spark, *args, files_per_batch=1, timeout_s=600)
     batch = silver.station_snapshot(lines, RUN)
     assert resumed.exceptAll(batch).count() == 0 and batch.exceptAll(resumed).count() == 0
+
+
+def test_weather_stream_with_new_bases_equals_batch_build(spark, data_root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(silver_stream.StreamMerge.__init__, "__defaults__", (2,))
+    lines = spark.read.parquet(f"{data_root}/sf0.001/weather_lines.parquet")
+    for i, rows in enumerate(lines.randomSplit([1.0] * 5, 3)):
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/landed/{i}")
+        out = stream_weather_silver(spark, f"{scratch_dir}/landed", f"{scratch_dir}/state", f"{scratch_dir}/chk", RUN, files_per_batch=1, timeout_s=600)
+    batch = silver.weather_snapshot(lines, RUN)
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_a_batch_writes_only_what_it_changes(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/station_lines.parquet")
+    state = silver_stream.StreamMerge(spark, f"{scratch_dir}/state", silver.station_rows, silver.STATION_KEY, silver.station_order(), silver_stream.STATION_STATE_COLS, 3)
+    state.merge(lines, 0)
+    one = lines.where("line_no = 1").limit(1)
+    state.merge(one, 1)
+    state.merge(one, 1)
+    assert spark.read.parquet(f"{scratch_dir}/state/batch=1").count() <= silver.station_rows(silver.bronze.records(one)).count()
+    before = sorted(map(str, state.current().collect()))
+    state.merge(one, 2)
+    assert [p.rsplit("/", 1)[1] for p in silver_stream.complete_folders(spark, f"{scratch_dir}/state/*")] == ["base=2"]
+    assert sorted(map(str, state.current().collect())) == before
+
+
+def test_pages_are_requested_once_and_errors_past_the_end_do_not_count(spark, scratch_dir):
+    calls = f"{scratch_dir}/calls"
+
+    def fetch(offset, limit, since):
+        with open(calls, "a") as log:
+            log.write(f"{offset}\n")
+        if offset > 200:
+            raise OSError("past the end")
+        return FAKE[offset:offset + limit]
+
+    log = feeds.RunLog(spark, f"{scratch_dir}/log")
+    res = feeds.land_station_fetch(spark, feeds.http_pages(spark, fetch, None, wave=5), f"{scratch_dir}/b", log, RUN)
+    assert res.records.count() == 250 and not res.failed and log.bookmark("ev_stations", RUN) == RUN
+    with open(calls) as asked:
+        assert sorted(map(int, asked)) == [0, 100, 200, 300, 400]
+
+
+def test_fetch_without_a_cap_lands_everything(spark, scratch_dir):
+    many = [json.dumps({"ID": i}) for i in range(5650)]  # made-up records
+    log = feeds.RunLog(spark, f"{scratch_dir}/log")
+    res = feeds.land_station_fetch(spark, feeds.http_pages(spark, pages_from(many), None, wave=30), f"{scratch_dir}/b", log, RUN)
+    assert res.pages == 57 and not res.truncated
+    assert sorted(r.value for r in spark.read.text(feeds.bronze_dir(f"{scratch_dir}/b", "ev_stations", RUN)).collect()) == sorted(many)
+
+
+def test_landed_text_and_json_files_are_read_in_line_order(spark, scratch_dir):
+    spark.createDataFrame([(f'{{"ID":{i}}}',) for i in range(50)], "value string").coalesce(1).write.text(f"{scratch_dir}/a/x")
+    with open(f"{scratch_dir}/a/y.json", "w") as out:
+        out.write('{"ID":1}\n{"ID":2}\n')
+    lines = silver.bronze.read_ndjson(spark, f"{scratch_dir}/a").orderBy("file_path", "line_no").collect()
+    assert [r.line for r in lines] == [f'{{"ID":{i}}}' for i in range(50)] + ['{"ID":1}', '{"ID":2}']
+    assert lines[-1].file_path == "y.json"
+
+
+def test_weather_response_with_nan_is_a_reading(spark):
+    found = spark.createDataFrame([(1.0, 2.0, '{"main":{"temp":NaN},"name":"a,NaN"}')], "lat_round double, lon_round double, line string")
+    row = feeds.tag_readings(found, RUN).first()
+    assert row.fetched and json.loads(row.payload)["name"] == "a,NaN"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargewatch import schemas
-from chargewatch.plans import checks, gold, history, reports, silver
+from chargewatch.plans import checks, gold, history, models, reports, silver
 from chargewatch.plans.gold import StatusHistory
 
 UTC = dt.timezone.utc
@@ -235,3 +236,41 @@ def test_daily_weather_of_a_zone(spark):
              (1.0, 2.0, dt.datetime(2024, 5, 1, 2, tzinfo=UTC), 20.0, "Thunderstorm", 9.0), (1.0, 2.0, None, 99.0, "Snow", 99.0)]
     frame = spark.createDataFrame(found, "lat_round double, lon_round double, ingested_at timestamp, temperature_c double, condition string, wind_speed double")
     assert rows(silver.daily_zone_weather(frame)) == [(1.0, 2.0, dt.date(2024, 5, 1), 3, 10.0, 20.0, 15.0, 9.0, 2)]
+
+
+def outcomes(spark, cells):
+    """History rows, one for each (weather points, wind points, offline) and count."""
+    made = [(w, v, off) for (w, v, off), n in cells.items() for _ in range(n)]
+    row = lambda i, w, v, off: tuple((dict(zip(schemas.HISTORY_NAMES, past(1, i, i, not off, 0.0), strict=True)) | {"weather_score": w, "wind_score": v}).values())
+    return spark.createDataFrame([row(i, *r) for i, r in enumerate(made)], schemas.ddl(schemas.HISTORY_COLUMNS))
+
+
+def test_calibration_has_the_exact_weights(spark):
+    # odds of 1 in 4 at 10 points and 4 in 1 at 20: the slope is ln(16) / 10
+    history_ = outcomes(spark, {(10, 0, True): 10, (10, 0, False): 40, (20, 0, True): 40, (20, 0, False): 10})
+    found = dict(rows(models.calibrate(history_)))
+    assert found["weather_score"] == pytest.approx(math.log(16) / 10, abs=1e-6) and found["wind_score"] is None and found["rows"] == 100
+
+
+@pytest.mark.parametrize("cells", [
+    {(10, 0, True): 5, (20, 0, False): 5},
+    {(10, 0, True): 5, (10, 0, False): 5, (20, 20, False): 5, (20, 20, True): 3},
+    {(10, 0, True): 5}], ids=["separated", "collinear", "one state"])
+def test_calibration_fails_without_a_maximum(spark, cells):
+    with pytest.raises(models.NoMaximum):
+        models.calibrate(outcomes(spark, cells))
+
+
+def test_outage_model_beats_the_base_rate(spark, data_root):
+    history_ = spark.read.parquet(f"{data_root}/sf0.1/fact_station_status.parquet")
+    chances = {(r.station_id, r.connection_id): r.p_offline for r in models.outage_prediction_model(spark, f"{data_root}/sf0.1").collect()}
+    last = history_.agg(F.max("scored_at").alias("scored_at"))
+    truth = {(r.station_id, r.connection_id): r.y for r in models.connector_runs(history_).join(last, "scored_at").collect()}
+    assert chances.keys() == truth.keys()
+    base = sum(truth.values()) / len(truth)
+    loss = lambda p, y: -math.log(p if y else 1 - p)
+    assert sum(loss(chances[k], y) for k, y in truth.items()) < sum(loss(base, y) for y in truth.values())
+    ranked = sorted(truth, key=chances.get)
+    places = [i for i, k in enumerate(ranked) if truth[k]]
+    area = (sum(places) - len(places) * (len(places) - 1) / 2) / (len(places) * (len(truth) - len(places)))
+    assert area > 0.7
