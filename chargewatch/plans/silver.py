@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,11 +98,12 @@ def quarantine_rows(silver: DataFrame) -> DataFrame:
         "date_last_status_update")
 
 
-def status_versions(station_lines: DataFrame) -> DataFrame:
+def status_versions(station_lines: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Type 2 history: every distinct status version per connector with validity.
 
     One row per (station_id, connection_id, date_last_status_update), the
-    latest landed; ``valid_to`` is the next version's date.
+    latest landed; ``valid_to`` is the next version's date. ``more`` names further columns
+    of the flattened rows to keep.
     """
     rows = station_rows(bronze.records(station_lines)).where(F.col("date_last_status_update").isNotNull())
     order = [F.col("landed_at").desc_nulls_last(), F.col("file_path").desc_nulls_last(),
@@ -110,9 +112,9 @@ def status_versions(station_lines: DataFrame) -> DataFrame:
     w = Window.partitionBy(*STATION_KEY).orderBy("date_last_status_update")
     out = versions.select(*STATION_KEY, F.col("date_last_status_update").alias("valid_from"),
                           F.lead("date_last_status_update").over(w).alias("valid_to"),
-                          "connection_status_type_id", "is_operational", "power_kw", "data_quality_error")
+                          "connection_status_type_id", "is_operational", "power_kw", "data_quality_error", *more)
     return out.select(*STATION_KEY, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-                      "connection_status_type_id", "is_operational", "power_kw", "data_quality_error")
+                      "connection_status_type_id", "is_operational", "power_kw", "data_quality_error", *more)
 
 
 def status_changes(versions: DataFrame) -> DataFrame:
@@ -126,7 +128,8 @@ def status_changes(versions: DataFrame) -> DataFrame:
                           F.col("_prev").alias("from_operational"), F.col("is_operational").alias("to_operational"))
 
 
-def _station_records(station_lines: DataFrame) -> DataFrame:
+def station_records(station_lines: DataFrame) -> DataFrame:
+    """One row per record, with its id, its status date and the parsed record in ``_v``."""
     recs = bronze.records(station_lines)
     v = F.col("_v")
     dlsu = J.sub(v, "$.DateLastStatusUpdate")
@@ -144,7 +147,7 @@ def late_updates(station_lines: DataFrame) -> DataFrame:
     per-station window, so a hot station's window holds one row per landed
     file rather than one per line.
     """
-    recs = _station_records(station_lines).where(
+    recs = station_records(station_lines).where(
         F.col("station_id").isNotNull() & F.col("date_last_status_update").isNotNull())
     recs = stored(recs.select("station_id", "file_path", "line_no", "landed_at", "date_last_status_update"), "station_versions")
     per_landing = recs.groupBy("station_id", "landed_at").agg(F.max("date_last_status_update").alias("_m"))
@@ -157,7 +160,7 @@ def late_updates(station_lines: DataFrame) -> DataFrame:
 
 def fetch_counts(station_lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` stations landed most often, with files, versions and landing span."""
-    recs = _station_records(station_lines).where(F.col("station_id").isNotNull())
+    recs = station_records(station_lines).where(F.col("station_id").isNotNull())
     agg = recs.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("file_path").alias("files"),
         F.countDistinct("_dlsu_raw").alias("versions"),
@@ -184,7 +187,7 @@ def bad_dates(station_lines: DataFrame) -> DataFrame:
 
 def changed_since(station_lines: DataFrame, since: dt.datetime | None) -> DataFrame:
     """Records whose status date is at or after ``since`` (all records when None)."""
-    recs = _station_records(station_lines)
+    recs = station_records(station_lines)
     if since is not None:
         recs = recs.where(F.col("date_last_status_update") >= F.lit(utc(since)).cast("timestamp"))
     return recs.select("station_id", "date_last_status_update", "file_path", "line_no")

@@ -88,7 +88,7 @@ class StreamMerge:
         return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
 
 
-def _run(spark: SparkSession, source_dir: str, checkpoint: str, merge: StreamMerge, files_per_batch: int,
+def run_stream(spark: SparkSession, source_dir: str, checkpoint: str, merge: StreamMerge, files_per_batch: int,
          timeout_s: float | None) -> None:
     stream = (spark.readStream.schema(LINES_DDL).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source_dir))
@@ -107,7 +107,7 @@ def stream_station_silver(spark: SparkSession, source_dir: str, state_dir: str,
     prepare(spark)
     merge = StreamMerge(spark, state_dir, station_rows, silver.STATION_KEY, silver.station_order(),
                         STATION_STATE_COLS)
-    _run(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
+    run_stream(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
     state = merge.current()
     if state is None:
         return spark.createDataFrame([], silver.SILVER_EV_DDL)
@@ -122,7 +122,7 @@ def stream_weather_silver(spark: SparkSession, source_dir: str, state_dir: str,
     """Process newly landed weather files into Silver; return the current snapshot."""
     prepare(spark)
     merge = StreamMerge(spark, state_dir, weather_rows, silver.ZONE_KEY, silver.weather_order(), WEATHER_STATE_COLS)
-    _run(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
+    run_stream(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
     state = merge.current()
     if state is None:
         return spark.createDataFrame([], silver.SILVER_WEATHER_DDL)
