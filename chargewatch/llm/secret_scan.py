@@ -149,7 +149,8 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str =
 
     key, kinds_, name = unused(docs, "candidate_id"), unused(docs, "candidate_kinds"), unused(docs, "secrets")
     able = able.toDF(key, kinds_)
-    rows = docs.join(able, F.col(doc_id).eqNullSafe(F.col(key)), "left")
+    # a merge join at every size: the candidates grow with the documents
+    rows = docs.join(able.hint("merge"), F.col(doc_id).eqNullSafe(F.col(key)), "left")
     body = F.coalesce(F.col(text), F.lit(""))
     spans = []
     for order, rule in enumerate(rules):
