@@ -26,6 +26,8 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Labelled texts of each class that the model keeps; this bounds what is broadcast.
 SAMPLE = 1500
+#: Repeated words that good texts have by chance, which matter in short ones.
+CHANCE = 2
 #: Texts compared at once.
 BLOCK = 512
 #: Parts that the documents are dealt into, and the part whose labels aren't learnt.
@@ -41,7 +43,7 @@ def term_shares(texts: list[str | None]) -> np.ndarray:
         pairs = (codes[:-1] << 8 | codes[1:]) * np.uint32(2654435761) >> np.uint32(21)
         row[:] = np.bincount(pairs, minlength=TERMS)
         words = raw.split()
-        row[0] += 5 * sum(map(eq, words, words[1:]))
+        row[0] += 5 * max(0, sum(map(eq, words, words[1:])) - CHANCE)
         row /= max(1, row.sum())
     return np.sqrt(out)
 
