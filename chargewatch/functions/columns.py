@@ -133,6 +133,7 @@ def wind_points(wind_speed: Column, tiers: ScoringTiers) -> Column:
 
 
 def power_points(power_kw: Column, tiers: ScoringTiers) -> Column:
+    power_kw = F.nanvl(power_kw, F.lit(None).cast("double"))  # NaN would compare as the greatest number
     expr = None
     for threshold, points in sorted(tiers.power_tiers, reverse=True):
         cond = power_kw > threshold

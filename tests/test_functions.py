@@ -67,8 +67,8 @@ def test_bands_and_guide_tiers(spark):
         "Low", "Medium", "Medium", "High"]
     assert [r.b for r in df.select(C.band(F.col("s"), GUIDE_TIERS).alias("b")).collect()] == [
         "Medium", "Medium", "High", "High"]
-    kw = spark.createDataFrame([(150.0,), (150.5,), (50.5,)], "p double")
-    assert [r.p for r in kw.select(C.power_points(F.col("p"), GUIDE_TIERS).alias("p")).collect()] == [20, 30, 20]
+    kw = spark.createDataFrame([(150.0,), (150.5,), (50.5,), (float("nan"),), (None,)], "p double")
+    assert [r.p for r in kw.select(C.power_points(F.col("p"), GUIDE_TIERS).alias("p")).collect()] == [20, 30, 20, 0, 0]
 
 
 def test_mean_half_up_is_exact(spark):
