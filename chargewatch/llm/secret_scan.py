@@ -97,7 +97,8 @@ def mandatory_strings(pattern: str) -> set[str] | None:
 
 
 def trigrams(text: str) -> set[str]:
-    return {text[i:i + 3] for i in range(len(text) - 2)}
+    """Trigrams that cover the text; a document with the text has them all, and candidates are verified."""
+    return {text[i:i + 3] for i in (*range(0, len(text) - 2, 3), len(text) - 3)}
 
 
 def trigram_index(docs: DataFrame, wanted: Iterable[str]) -> DataFrame:
