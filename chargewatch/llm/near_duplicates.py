@@ -218,7 +218,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     found = components(links(overlap_lists(sets), docs))
     sets = sets.select("set_key", F.col("doc_id").alias("first_id")).join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-    groups = sets.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    # stored, so that Spark can split the join where one set has very many copies
+    groups = landed(sets.select("set_key", F.coalesce("component_id", "first_id").alias("component_id")), "set_groups")
     out = signed.drop("sketch").join(groups, "set_key", "left")
     root = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(root, "doc_id")).alias("component_id"))
