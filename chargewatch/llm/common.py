@@ -11,18 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargewatch.session import work_dir
+from chargewatch.session import stored as landed
 
-
-def landed(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps then read the stored rows: nothing above is computed twice, and
-    a lost executor costs only its own unfinished tasks.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["count_where", "is_share", "landed", "listed", "per_text", "text_blocks", "unused"]
 
 
 def unused(df: DataFrame, name: str) -> str:

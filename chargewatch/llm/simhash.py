@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.llm.common import landed
+from chargewatch.operators.numbering import numbered
 from chargewatch.sources.tables import read_table
 
 RADIUS = 3
@@ -84,23 +85,11 @@ def within_radius(queries: DataFrame, known: DataFrame, radius: int = RADIUS) ->
 
 
 def neighbours(rows: DataFrame) -> DataFrame:
-    """Each distinct (doc_id, text_key) with that of the next row in descending order, the first after the last.
-
-    Rows are numbered within sorted partitions, and the sizes of the partitions, one number
-    each, turn that into places. No task sees more than its own partition.
-    """
-    placed = rows.distinct().orderBy(F.col("doc_id").desc_nulls_last(), "text_key").withColumn("at", F.monotonically_increasing_id())
-    placed = landed(placed, "ordered_ids")
-    part = F.shiftright("at", 33)
-    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
-    total, firsts = 0, []
-    for number, size in sizes:
-        firsts.append((number, total))
-        total += size
-    firsts = placed.sparkSession.createDataFrame(firsts, "part long, first long")
-    placed = placed.withColumn("part", part).join(F.broadcast(firsts), "part")
-    placed = placed.withColumn("place", F.col("first") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "first", "at")
-    after = placed.select(((F.col("place") + total - 1) % max(total, 1)).alias("place"), *(F.col(c).alias(f"next_{c}") for c in rows.columns))
+    """Each distinct row with the ids (next_...) of the next one by descending doc_id, the first after the last."""
+    placed = numbered(rows.distinct(), [F.col("doc_id").desc(), F.col("text_key")])
+    last = placed.agg(F.max("place")).first()[0] or 0
+    before = F.when(F.col("place") == 0, last).otherwise(F.col("place") - 1)
+    after = placed.select(before.alias("place"), *(F.col(c).alias(f"next_{c}") for c in rows.columns))
     return placed.join(after, "place").drop("place")
 
 
