@@ -40,11 +40,17 @@ BASE = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key ends with its END line. Where that is missing, it ends with the last line
+#: of nothing but base64 characters; line ends can be escaped, and lines quoted or indented.
+_BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+"
+_LINE = rf"{_BREAK}[A-Za-z0-9+/=]++(?![\x20\t]*+[^\r\n\\\"'\x20\t])"
+_KEY_BODY = (r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+             rf"|[A-Za-z0-9+/=]*+(?:{_BREAK}[A-Za-z-]++:\x20[^\r\n\\]*+)*+(?:{_BREAK}(?=\r?\n|\\))?+(?:{_LINE})*+)")
 MORE = (
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_BODY),
 )
 RULES = BASE + MORE
 
