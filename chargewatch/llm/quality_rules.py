@@ -20,7 +20,7 @@ from chargewatch.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 #: For each signal the least spread that counts, so that uniform groups keep some slack.
-SIGNALS = {"symbols_per_word": 0.05, "capital_share": 0.05, "dup_line_share": 0.1, "word_length": 0.5}
+SIGNALS = {"symbols_per_word": 0.05, "capital_share": 0.05, "dup_line_share": 0.075, "word_length": 0.5}
 #: A limit lies this many interquartile ranges outside the quartiles.
 FENCE = 4.0
 #: Groups below this size use the sketch of their language, then of the corpus.
@@ -28,25 +28,27 @@ LEAST_GROUP = 200
 
 QUARTILES = (0.25, 0.75)
 
-_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long"
+_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_dup_line_words long"
 
 
-def text_counts(text: str) -> tuple[int, int, int, int, int, int]:
-    """The counts of one text; words are runs of characters other than ASCII white space."""
+def text_counts(text: str) -> tuple[int, int, int, int, int, int, int]:
+    """The counts of one text; words are runs of characters other than ASCII white space.
+
+    The last one is of the words in lines that occur more than once, first occurrences included.
+    """
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     spaces = sum(map(text.count, " \t\n\v\f\r"))
-    seen: set[str] = set()
-    again = 0
+    again = inside = 0
     lines = text.split("\n")
     if len(lines) > 1:
-        for line in lines:
-            if line in seen:
-                again += bool(line.strip(" \t\v\f\r"))
-            seen.add(line)
+        for line, n in Counter(lines).items():
+            if n > 1 and line.strip(" \t\v\f\r"):
+                again += n - 1
+                inside += n * len(line.encode("utf-8", "surrogatepass").split())
     letters = np.frombuffer(raw, np.uint8)
     capitals = int(np.count_nonzero((letters - 65) < 26))
-    return len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), again, repeated_words(words), capitals
+    return len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), again, repeated_words(words), capitals, inside
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -73,7 +75,7 @@ def _signals(counts: str) -> dict[str, Column]:
     part = lambda top, below: F.col(f"{counts}.{top}") / F.greatest(F.col(f"{counts}.{below}"), F.lit(1))
     return {
         "symbols_per_word": part("n_symbols", "n_words"), "capital_share": part("n_capitals", "word_chars"),
-        "dup_line_share": part("n_dup_lines", "n_words"),
+        "dup_line_share": part("n_dup_line_words", "n_words"),
         "word_length": part("word_chars", "n_words"),
     }
 

@@ -47,6 +47,21 @@ def test_limits_follow_the_group(spark):
     assert quality_rules.accepted_documents(frame.limit(0)).count() == 0
 
 
+def test_repeated_lines_alone_reject_a_text(spark):
+    rows = [(i, prose(i), "en", "web") for i in range(300)]
+    line = "the same five words again"
+    repeated = "\n".join([prose(5, 40), line, prose(6, 20), *[line] * 5])
+    once = "\n".join([prose(5, 40), line, prose(6, 20), prose(8, 25)])
+    frame = spark.createDataFrame([*rows, (1000, repeated, "en", "web"), (1001, once, "en", "web")], "doc_id long, text string, lang string, source string")
+    measured, counts = quality_rules.measured(frame)
+    accepted = quality_rules.limits(measured, counts)
+    out, verdict = quality_rules.judged(measured, counts, accepted)
+    assert [tuple(r) for r in out.where(f"not {verdict}.kept").select("doc_id", f"{verdict}.base_failed").collect()] == [(1000, False)]
+    wide = accepted.withColumn("dup_line_share", quality_rules.F.expr("named_struct('low', 0D, 'high', 1D)"))
+    out, verdict = quality_rules.judged(measured, counts, wide)
+    assert out.where(f"not {verdict}.kept").count() == 0
+
+
 def area(pairs):
     """The chance that a good document scores above a bad one."""
     good, bad = [s for s, q in pairs if q], [s for s, q in pairs if not q]
