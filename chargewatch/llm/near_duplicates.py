@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,17 +28,12 @@ from chargewatch.llm.common import landed, text_blocks
 from chargewatch.sources.tables import read_table
 
 WORDS = 5
-#: Documents are linked from this similarity on, in percent.
+#: Documents are linked from this similarity on, in percent, unless the caller sets another.
 PERCENT = 85
 #: Hashes that a document keeps.
 SKETCH = 48
-#: Two linked documents share at least this part of their sketches, but for about one
-#: link in a million at the lowest similarity; only so many of the rarest values are listed
-#: that such an overlap cannot be missed.
-OVERLAP = 0.6
-#: A pair whose sketches are less alike than this is not compared in full: 4.5 standard
-#: errors of the estimate below the lowest similarity.
-ESTIMATE = 0.62
+#: The chance that the sketches of a pair at the lowest similarity hide its link.
+MISSED = 1e-6
 #: Documents, and bytes of their shingle sets, in one block of a long list.
 BLOCK_ROWS, BLOCK_BYTES = 512, 16 << 20
 
@@ -81,7 +78,22 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return rows.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
-def overlap_lists(sets: DataFrame) -> DataFrame:
+@cache
+def least_shared(percent: int) -> int:
+    """How many of the ``SKETCH`` smallest values of their union two linked documents share at least.
+
+    Each of these values is in both documents with a chance equal to the similarity, also
+    where one text is part of the other. Fewer are shared with a chance of at most ``MISSED``.
+    """
+    share, chance = percent / 100, 0.0
+    for n in range(SKETCH):
+        chance += comb(SKETCH, n) * share**n * (1 - share)**(SKETCH - n)
+        if chance > MISSED:
+            return n
+    return SKETCH
+
+
+def overlap_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(value, doc_id) for sketch values that several documents keep.
 
     ``sets`` has one row for each distinct shingle set. Of each sketch only the rarest
@@ -90,7 +102,7 @@ def overlap_lists(sets: DataFrame) -> DataFrame:
     """
     kept = sets.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = kept.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    prefix = F.col("size") - F.floor(F.col("size") * OVERLAP) + 1
+    prefix = F.col("size") - F.floor(F.col("size") * least_shared(percent) / SKETCH) + 1
     rarest = (kept.join(shared, "value").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
               .withColumn("left", prefix - (F.col("size") - F.size("found"))).where("left > 0")
               .select("doc_id", F.explode(F.slice("found", 1, F.col("left").cast("int"))).alias("at")).select("doc_id", "at.value"))
@@ -126,14 +138,43 @@ def similar(sets: list[np.ndarray], percent: float) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
 
 
-def joining_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def likely_linked(sketches: list[np.ndarray], least: int) -> np.ndarray:
+    """Which sketches have a likely partner.
+
+    Of the ``SKETCH`` smallest values of the union of both, or of all if there are fewer, at
+    least ``least`` in ``SKETCH`` are in both.
+    """
+    sizes = np.array([len(s) for s in sketches])
+    starts = np.cumsum([0, *sizes])
+    _, code, often = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    shared = often > 1
+    column = np.where(shared, np.cumsum(shared) - 1, -1)[code]
+    place = np.full((len(sketches), int(shared.sum())), 255, np.uint8)
+    rank = np.arange(len(code)) - np.repeat(starts[:-1], sizes)
+    there = column >= 0
+    place[np.repeat(np.arange(len(sketches)), sizes)[there], column[there]] = rank[there]
+    out = np.zeros(len(sketches), bool)
+    for i in range(len(sketches) - 1):
+        own = column[starts[i]:starts[i + 1]]
+        mine = np.flatnonzero(own >= 0)
+        other = place[i + 1:, own[mine]]
+        both = other < 255
+        common = np.cumsum(both, 1, dtype=np.int16)
+        # a value's place in the union: those below it on either side, shared ones once
+        low = both & (mine + other - common + 1 < SKETCH)
+        union = np.minimum(sizes[i] + sizes[i + 1:] - both.sum(1), SKETCH)
+        found = SKETCH * low.sum(1) >= least * union
+        out[i + 1:] |= found
+        out[i] |= found.any()
+    return out
+
+
+def joining_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links between similar sets, only as many as it takes to join what they join."""
-    likely = similar([s[:SKETCH] for s in sets], 100 * ESTIMATE)
-    np.fill_diagonal(likely, False)
-    some = np.flatnonzero(likely.any(1))
+    some = np.flatnonzero(likely_linked([s[:SKETCH] for s in sets], least_shared(percent)))
     if len(some) < 2:
         return []
-    linked, found, waiting = similar([sets[i] for i in some], PERCENT), [], set(range(len(some)))
+    linked, found, waiting = similar([sets[i] for i in some], percent), [], set(range(len(some)))
     while waiting:
         reached = [waiting.pop()]
         for i in reached:

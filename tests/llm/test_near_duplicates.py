@@ -61,6 +61,28 @@ def test_groups_match_all_pairs(spark, monkeypatch):
         assert {r[0]: tuple(r[1:]) for r in nd.duplicate_groups(frame).collect()} == expected
 
 
+def test_shortened_and_extended_copies_are_linked():
+    rng = np.random.default_rng(3)
+    for share in (0.85, 0.86, 0.9):
+        for _ in range(300):
+            long = np.unique(rng.integers(0, 1 << 63, 1000, np.uint64))
+            short = np.sort(rng.choice(long, int(np.ceil(share * len(long))), replace=False))
+            assert nd.joining_links(np.array([1, 2]), [short, long]) and nd.joining_links(np.array([1, 2]), [long, short])
+
+
+def test_estimate_counts_the_smallest_values_of_the_union():
+    rng = np.random.default_rng(4)
+    for size in (20, 60, 200):
+        sets = [np.unique(rng.choice(size, int(size * rng.uniform(0.5, 1)), replace=False)).astype(np.uint64) for _ in range(12)]
+        for least in (20, 27, 34):
+            expected = np.zeros(len(sets), bool)
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets):
+                    union = np.union1d(a[:nd.SKETCH], b[:nd.SKETCH])[:nd.SKETCH]
+                    expected[i] |= i != j and np.isin(union, np.intersect1d(a, b)).sum() * nd.SKETCH >= least * len(union)
+            assert nd.likely_linked([s[:nd.SKETCH] for s in sets], least).tolist() == expected.tolist()
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "a long, b long")
     assert dict(nd.components(edges).collect()) == {i: 0 for i in range(1, 41)} | {101: 100}
