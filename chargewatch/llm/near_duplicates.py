@@ -185,7 +185,7 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCEN
     return found
 
 
-def links(lists: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Confirmed links (a, b), a > b, that join the documents of each list.
 
     ``docs`` gives the text of each listed document.
@@ -213,12 +213,12 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
             found = []
             for *at, doc, shingles in zip(*(batch[c] for c in batch.columns), strict=True):
                 if at != key:
-                    found += joining_links(np.array(ids), sets) if len(ids) > 1 else []
+                    found += joining_links(np.array(ids), sets, percent) if len(ids) > 1 else []
                     key, ids, sets = at, [], []
                 ids.append(doc)
                 sets.append(np.frombuffer(shingles, np.uint64))
             yield pd.DataFrame(found, columns=["a", "b"])
-        yield pd.DataFrame(joining_links(np.array(ids), sets) if len(ids) > 1 else [], columns=["a", "b"])
+        yield pd.DataFrame(joining_links(np.array(ids), sets, percent) if len(ids) > 1 else [], columns=["a", "b"])
 
     keys = ["value", "low", "high"]
     found = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
@@ -247,9 +247,10 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the smallest doc_id reachable), kept.
 
+    Documents are linked from a similarity of ``percent`` on.
     A row without words is linked with nothing. Rows that repeat a doc_id are judged each by
     its own text. A row without a doc_id links nothing; it has no component and is kept.
     """
@@ -257,7 +258,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     signed = landed(signatures(docs), "signatures")
     usable = signed.where("doc_id is not null and n_shingles > 0")
     sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
-    found = components(links(overlap_lists(sets), docs))
+    found = components(links(overlap_lists(sets, percent), docs, percent=percent))
     sets = sets.select("set_key", F.col("doc_id").alias("first_id")).join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     # stored, so that Spark can split the join where one set has very many copies
     groups = landed(sets.select("set_key", F.coalesce("component_id", "first_id").alias("component_id")), "set_groups")
@@ -272,7 +273,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
-def without_duplicates(docs: DataFrame) -> DataFrame:
+def without_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with one document of each group."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = duplicate_groups(docs, percent=percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

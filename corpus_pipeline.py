@@ -8,6 +8,9 @@ from chargewatch.llm import near_duplicates, packing, quality_classifier, qualit
 from chargewatch.llm.common import landed
 from chargewatch.sources.tables import read_table
 
+#: Of documents at least this similar, in percent, one is kept.
+SIMILAR = 80
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts; it learns from the table of labels."""
@@ -21,7 +24,7 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.without_duplicates(docs)
+    return near_duplicates.without_duplicates(docs, SIMILAR)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def plain_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets, root = {i: plain_set(t) for i, t in rows}, {i: i for i, _ in rows}
 
     def find(i):
@@ -24,7 +24,7 @@ def brute_force(rows):
 
     for a, x in sets.items():
         for b, y in sets.items():
-            if a < b and x and y and 100 * len(x & y) >= 85 * len(x | y):
+            if a < b and x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
@@ -61,6 +61,13 @@ def test_groups_match_all_pairs(spark, monkeypatch):
         assert {r[0]: tuple(r[1:]) for r in nd.duplicate_groups(frame).collect()} == expected
 
 
+def test_groups_follow_the_similarity_asked_for(spark):
+    rows = corpus()
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert brute_force(rows, 80) != brute_force(rows)
+    assert {r[0]: tuple(r[1:]) for r in nd.duplicate_groups(frame, percent=80).collect()} == brute_force(rows, 80)
+
+
 def test_shortened_and_extended_copies_are_linked():
     rng = np.random.default_rng(3)
     for share in (0.85, 0.86, 0.9):

@@ -5,6 +5,13 @@ from __future__ import annotations
 import corpus_pipeline
 
 
+def test_copies_with_four_fifths_in_common_are_dropped(spark):
+    words = [f"word{i}" for i in range(104)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(words[:70]))], "doc_id long, text string")  # 82 and 66 of 100 shingles
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id < 3"), "").collect()) == [1]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id <> 2"), "").count() == 2
+
+
 def test_each_stage_keeps_the_columns(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
