@@ -4,7 +4,7 @@ E-mail and network addresses, card and phone numbers are found by their form and
 seeds. The two words before an identifier are a lexical pattern. Patterns and the values
 that follow them form a graph, on which Spark scores both sides in turn: a pattern by how
 much of what follows it is known to be personal, a value by its best pattern. Values with
-a digit that follow a pattern of high confidence are then reported too.
+a digit that follow a pattern of high confidence are then reported too, wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,19 +12,23 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewatch.llm.common import count_where, landed, listed, per_text
+from chargewatch.llm.common import count_where, landed, listed, per_text, text_blocks
 from chargewatch.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: What the patterns find.
 FOUND = "context"
-#: A pattern needs so many different seeds; the model keeps the patterns that have most.
-LEAST_SEEDS, PATTERNS = 5, 1000
+#: A pattern needs so many different seeds.
+LEAST_SEEDS = 5
+#: 64-bit words of the bitmap that says which word pairs can be patterns.
+BITMAP = 1 << 17
 #: Rounds of scoring, and the score from which a pattern counts.
 ROUNDS, CONFIDENT = 4, 0.5
 #: The shortest value that a pattern can find.
@@ -99,41 +103,54 @@ def identifiers(text: str) -> tuple[list, ...]:
     return *columns, [pattern_before(text, start) for start in columns[0]], [text[a:b][:200] for a, _, b in found]
 
 
-def occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
-    """(pattern, total): how often the two words of each pattern stand side by side."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, found = {tuple(p.split()) for p in patterns}, Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                words = (text.as_py() or "").lower().split()
-                found.update(filter(wanted.__contains__, zip(words, words[1:], strict=False)))
-        yield pa.RecordBatch.from_arrays([pa.array([" ".join(p) for p in found], pa.string()), pa.array(found.values(), pa.int64())], ["pattern", "total"])
-
-    return docs.select("text").mapInArrow(count, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
-
+def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, total): how often the two words of each pattern stand side by side.
 
-def confident_patterns(found: DataFrame, docs: DataFrame) -> list[str]:
-    """The patterns after which most words are personal data, at most ``PATTERNS`` of them.
+    A bitmap of hashed patterns, of the same size for any number of them, keeps most other
+    word pairs out of the join that counts.
+    """
+    bits = patterns.groupBy(F.expr(f"crc32(pattern) div 64 % {BITMAP}").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(crc32(pattern) % 64 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP, np.int64)
+    bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
 
-    ``found`` has the identifiers of each text in the column ``ids``.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_blocks(batch, 0):
+                found = Counter()
+                for text in part.column(0).to_pylist():
+                    words = (text or "").lower().split()
+                    found.update(zip(words, words[1:], strict=False))
+                pairs = [" ".join(pair) for pair in found]
+                hashes = np.fromiter((crc32(pair.encode()) for pair in pairs), np.int64, len(pairs))
+                some = np.flatnonzero(bitmap[hashes // 64 % BITMAP] >> hashes % 64 & 1)
+                totals = np.fromiter(found.values(), np.int64, len(pairs))[some]
+                yield pa.RecordBatch.from_arrays([pa.array([pairs[i] for i in some], pa.string()), pa.array(totals)], ["pattern", "total"])
+
+    counted = docs.select("text").mapInArrow(count, "pattern string, total long").groupBy("pattern").agg(F.sum("total").alias("total"))
+    return counted.join(patterns, "pattern", "left_semi")
+
+
+def personal_values(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """(value): what follows a pattern after which most words are personal data.
+
+    ``found`` has the identifiers of each text in the column ``ids``. Values believed in one
+    round are seeds of the next, so they can make further patterns count.
     """
     edges = found.select(F.explode("ids").alias("i")).where("i.pattern is not null")
     edges = edges.groupBy("i.pattern", "i.value").agg(F.count("*").alias("n"), F.max(F.col("i.rank") < len(KINDS)).alias("seed"))
     edges = landed(edges, "pattern_graph")
-    usable = edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    names = [row.pattern for row in usable.orderBy(F.desc("seeds"), "pattern").limit(PATTERNS).collect()]
-    if not names:
-        return []
-    totals = landed(occurrences(docs, names), "pattern_totals")
+    able = edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= LEAST_SEEDS).select("pattern")
+    totals = landed(occurrences(docs, landed(able, "patterns")), "pattern_totals")
     edges = landed(edges.join(totals, "pattern"), "pattern_graph")
-    score = F.col("seed").cast("double")
-    values = edges.select("value", score.alias("belief")).groupBy("value").agg(F.max("belief").alias("belief"))
+    known = F.max(F.col("seed").cast("double"))
+    values = edges.groupBy("value").agg(known.alias("belief"))
     for _ in range(ROUNDS):
-        scores = edges.join(values, "value").groupBy("pattern").agg((F.sum(F.col("n") * F.col("belief")) / F.max("total")).alias("score"))
-        scores = landed(scores, "pattern_scores")
-        values = edges.join(scores, "pattern").groupBy("value").agg(F.greatest(F.max(score), F.least(F.max("score"), F.lit(1.0))).alias("belief"))
-        values = landed(values, "value_beliefs")
-    return [row.pattern for row in scores.where(F.col("score") >= CONFIDENT).collect()]
+        scores = edges.join(values, "value").groupBy("pattern").agg(
+            (F.sum(F.col("n") * F.col("belief")) / F.max("total")).alias("score"), F.count_if(F.col("belief") >= CONFIDENT).alias("seeds"))
+        scores = landed(scores.where(F.col("seeds") >= LEAST_SEEDS).select("pattern", "score"), "pattern_scores")
+        best = F.least(F.coalesce(F.max("score"), F.lit(0.0)), F.lit(1.0))
+        values = landed(edges.join(scores, "pattern", "left").groupBy("value").agg(F.greatest(known, best).alias("belief")), "value_beliefs")
+    return values.where(F.col("belief") >= CONFIDENT).select("value")
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
@@ -143,11 +160,15 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """
     columns = per_text("start array<int>, rank array<int>, end array<int>, pattern array<string>, value array<string>", lambda: identifiers)
     found = docs.select("doc_id", columns(F.col("text")).alias("i"))
-    found = landed(found.select("doc_id", F.arrays_zip("i.start", "i.rank", "i.end", "i.pattern", "i.value").alias("ids")), "identifiers")
-    good = F.array(*map(F.lit, confident_patterns(found, docs))).cast("array<string>")
-    kept = F.filter("ids", lambda i: (i["rank"] < len(KINDS)) | F.coalesce(F.array_contains(good, i["pattern"]), F.lit(False)))
-    kind = lambda i: F.element_at(F.array(*map(F.lit, (*KINDS, FOUND))), i["rank"] + 1)
-    return found.select("doc_id", F.transform(kept, lambda i: F.struct(i["start"].alias("start"), i["rank"].alias("rank"), i["end"].alias("end"), kind(i).alias("kind"))).alias("spans"))
+    ids = F.arrays_zip("i.start", "i.rank", "i.end", "i.pattern", "i.value").alias("ids")
+    found = landed(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", ids), "identifiers")
+    span = lambda i, kind: F.struct(i["start"].alias("start"), i["rank"].alias("rank"), i["end"].alias("end"), kind.alias("kind"))
+    others = found.select("row", F.explode("ids").alias("i")).where(F.col("i.rank") == len(KINDS)).select("row", "i.value", span(F.col("i"), F.lit(FOUND)).alias("span"))
+    others = others.join(personal_values(found, docs), "value", "left_semi").groupBy("row").agg(F.collect_list("span").alias("others"))
+    kind = lambda i: F.element_at(F.array(*map(F.lit, KINDS)), i["rank"] + 1)
+    basic = F.transform(F.filter("ids", lambda i: i["rank"] < len(KINDS)), lambda i: span(i, kind(i)))
+    spans = F.when(F.col("others").isNull(), basic).otherwise(F.array_sort(F.concat(basic, "others")))
+    return found.join(others, "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
