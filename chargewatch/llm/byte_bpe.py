@@ -24,6 +24,8 @@ from chargewatch.sources.tables import read_table
 RANKS = "byte_bpe_50k.tiktoken"
 #: Splits a text into the parts that are encoded separately.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The special token; its id follows the last rank.
+SPECIAL = "<|endoftext|>"
 #: Texts of up to so many characters are encoded at once.
 LEAF = 16_384
 
@@ -31,25 +33,30 @@ _SETTLED = re.compile(r"(?<=\S)[ \n]")
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank file; strings of special tokens are ordinary text."""
+    """Encoder and decoder for one rank file.
 
-    def __init__(self, folder: str | None = None, leaf: int = LEAF):
+    The string of the special token is ordinary text, or with ``special`` gives that token's id.
+    """
+
+    def __init__(self, folder: str | None = None, leaf: int = LEAF, special: bool = False):
         """``folder`` holds the rank file; by default the one that TOKENIZER_DIR names."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.leaf = leaf
-        self._bytes = np.empty(max(ranks.values()) + 1, object)
-        for token, rank in ranks.items():
+        self._special = {SPECIAL: max(ranks.values()) + 1}
+        self._allowed = set(self._special) if special else set()
+        self._bytes = np.empty(len(ranks) + 1, object)
+        for token, rank in [*ranks.items(), (SPECIAL.encode(), self._special[SPECIAL])]:
             self._bytes[rank] = token
         self._sizes = np.array([len(token or b"") for token in self._bytes])
-        self._core = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(self._bytes)})
+        self._core = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self._special)
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``."""
         return self._encode(text, 0, len(text)) if text else np.empty(0, np.uint32)
 
     def _at_once(self, text: str) -> np.ndarray:
-        return self._core.encode_to_numpy(text, disallowed_special=())
+        return self._core.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
 
     def _encode(self, text: str, start: int, end: int) -> np.ndarray:
         if end - start <= self.leaf:

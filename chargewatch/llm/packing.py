@@ -22,17 +22,19 @@ from chargewatch.sources.tables import read_table
 LENGTH = 1024
 #: The id that ends each document.
 END = 0
-#: With so many sequences open, they are merged and cut anew, which bounds memory.
-MOST_OPEN = 4096
 
 Piece = tuple[int, int, np.ndarray, int]  # document, start in it, ids, tokens of the document
 
 
 class Packer:
-    """Packs pieces for one task; calls ``emit(sequence, offset, piece)`` for each finished piece."""
+    """Packs pieces for one task; calls ``emit(sequence, offset, piece)`` for each finished piece.
 
-    def __init__(self, emit: Callable[[int, int, Piece], None], length: int = LENGTH, first_sequence: int = 0, most_open: int = MOST_OPEN):
-        self.emit, self.length, self.next_sequence, self.most_open = emit, length, first_sequence, most_open
+    Memory holds the open sequences. Their number grows with the square root of the number of
+    documents: about 1,000 for 10,000 documents, of 4 KB each.
+    """
+
+    def __init__(self, emit: Callable[[int, int, Piece], None], length: int = LENGTH, first_sequence: int = 0):
+        self.emit, self.length, self.next_sequence = emit, length, first_sequence
         self.counts = np.zeros(length + 1, np.int64)
         self.open: list[list[list[Piece]]] = [[] for _ in range(length)]
 
@@ -41,9 +43,7 @@ class Packer:
         for start in range(0, whole, self.length):
             self._close([(doc, start, ids[start:start + self.length], len(ids))])
         if whole < len(ids):
-            self._place((doc, whole, ids[whole:], len(ids)))
-            if self.counts.sum() >= self.most_open:
-                self._merge(last=False)
+            self._place((doc, whole, ids[whole:].copy(), len(ids)))  # a view would hold the whole document
 
     def _place(self, piece: Piece) -> None:
         size = len(piece[2])
@@ -71,14 +71,12 @@ class Packer:
             offset += len(piece[2])
         self.next_sequence += 1
 
-    def _merge(self, last: bool) -> None:
-        """Cut the contents of all open sequences into full ones; at the end, the rest into powers of two."""
+    def finish(self) -> None:
+        """Cut the contents of all open sequences into full ones, and the rest into powers of two."""
         pieces = [piece for level in reversed(self.open) for pieces in level for piece in pieces]
         left = sum(len(piece[2]) for piece in pieces)
-        self.open = [[] for _ in range(self.length)]
-        self.counts[:] = 0
         pieces.reverse()
-        while left >= self.length or last and left:
+        while left:
             room = self.length if left >= self.length else 1 << (left.bit_length() - 1)
             left -= room
             taken = []
@@ -89,24 +87,19 @@ class Packer:
                     pieces.append((doc, start + room, ids[room:], total))
                 room -= len(taken[-1][2])
             self._close(taken)
-        if left:
-            self.open[left].append(pieces[::-1])
-            self.counts[left] = 1
-
-    def finish(self) -> None:
-        self._merge(last=True)
 
 
 def packed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folder: str | None = None, length: int = LENGTH) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
-    Each document is the ids of its whole text (none for null or empty) and one end id, and
-    each id is in exactly one piece. Sequences are full, except for at most one of each
-    smaller power of two for each task, so nothing is padded. Repeated and null ``doc_id``s
-    are packed as they are. Sequence ids are unique over all tasks.
+    Each document is the ids of its whole text (none for null or empty), as the ``tokenizers``
+    library gives them with its special token, and one end id. Each id is in exactly one
+    piece. Sequences are full, except for at most one of each smaller power of two for each
+    task, so nothing is padded. Repeated and null ``doc_id``s are packed as they are. Sequence
+    ids are unique over all tasks.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, rows = ByteBpe(folder), []
+        bpe, rows = ByteBpe(folder, special=True), []
 
         def emit(sequence: int, offset: int, piece: Piece) -> None:
             doc, start, ids, total = piece

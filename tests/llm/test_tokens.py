@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 from hypothesis import given, settings
@@ -18,19 +19,25 @@ from chargewatch.llm.packing import Packer, packed
 TEXTS = ["", "a", " ", "  two  spaces \n\n and lines\n", "it's Élan 123,456 <|endoftext|>", "é" * 90, "x" * 300 + " y", "　wide\xa0space \x1c x" * 9, "🙂🙂 ok" * 40]
 
 
-def whole(text: str) -> list[int]:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+@cache
+def tokenizer(special: bool) -> Tokenizer:
+    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    made.encode_special_tokens = not special
+    return made
+
+
+def whole(text: str, special: bool = False) -> list[int]:
+    return tokenizer(special).encode(text, add_special_tokens=False).ids
 
 
 def test_halves_join_to_the_ids_of_the_whole_text():
-    for leaf in (1, 2, 7, 50):
-        bpe = ByteBpe(leaf=leaf)
-        for text in TEXTS:
-            ids = bpe.encode(text)
-            assert ids.tolist() == whole(text), (leaf, text)
-            assert bpe.decode(ids) == text.encode()
+    for special in (False, True):
+        for leaf in (1, 2, 7, 50):
+            bpe = ByteBpe(leaf=leaf, special=special)
+            for text in TEXTS:
+                ids = bpe.encode(text)
+                assert ids.tolist() == whole(text, special), (leaf, text)
+                assert bpe.decode(ids) == text.encode()
 
 
 @settings(max_examples=200, deadline=None)
@@ -57,7 +64,7 @@ def check_pieces(pieces, texts, length):
     for doc, start, size, crc, total, sequence, offset in pieces:
         sequences[sequence].append((offset, size))
         docs[doc].append((start, size, crc))
-        assert total == len(whole(texts[doc] or "")) + 1
+        assert total == len(whole(texts[doc] or "", True)) + 1
     for parts in sequences.values():
         at = 0
         for offset, size in sorted(parts):
@@ -66,7 +73,7 @@ def check_pieces(pieces, texts, length):
         assert at == length or at & (at - 1) == 0
     assert docs.keys() == texts.keys()
     for doc, parts in docs.items():
-        ids, at = np.array([*whole(texts[doc] or ""), 0], "<u4"), 0
+        ids, at = np.array([*whole(texts[doc] or "", True), 0], "<u4"), 0
         for start, size, crc in sorted(parts):
             assert start == at and crc == zlib.crc32(ids[start:start + size].tobytes())
             at += size
@@ -74,19 +81,35 @@ def check_pieces(pieces, texts, length):
 
 
 def test_each_id_is_packed_once(spark):
-    texts = {i: (hashlib.sha256(str(i).encode()).hexdigest() + " ") * (i % 9) for i in range(60)} | {100: None, 101: "long text " * 900}
+    texts = {i: (hashlib.sha256(str(i).encode()).hexdigest() + " ") * (i % 9) for i in range(60)} | {100: None, 101: "long text " * 900, 102: "one <|endoftext|> two"}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     check_pieces(packed(frame, length=256).collect(), texts, 256)
 
 
-def test_many_open_sequences_are_merged():
-    found = []
-    packer = Packer(lambda sequence, offset, piece: found.append((sequence, offset, len(piece[2]))), length=16, most_open=5)
-    for doc in range(100):
-        packer.add(doc, np.full(9, doc))
-    assert packer.counts.sum() < 5
+def test_each_document_goes_where_the_sum_of_squares_is_least():
+    """Tries every level and sums up the squares of all counts anew."""
+    rng, length, full = np.random.default_rng(2), 24, []
+    packer = Packer(lambda sequence, offset, piece: full.append(piece), length)
+    counts = np.zeros(length + 1, int)
+    for doc in range(500):
+        size = int(rng.integers(1, length))
+        options = {}
+        for level in range(length - size + 1):
+            if level == 0 or counts[level]:
+                after = counts.copy()
+                after[level] -= level > 0
+                after[level + size] += 1
+                options[level] = int((after[1:length] ** 2).sum())
+        before = packer.counts.copy()
+        packer.add(doc, np.full(size, doc))
+        moved = packer.counts - before
+        level = next((i for i in range(1, length) if moved[i] < 0), 0)
+        assert options[level] == min(options.values())
+        counts[level] -= level > 0
+        counts[level + size] += level + size < length
+        assert packer.counts.tolist() == counts.tolist()
     packer.finish()
-    assert sum(size for _, _, size in found) == 900
+    assert sorted({int(piece[0]) for piece in full}) == list(range(500))
 
 
 def test_no_documents_give_no_pieces(spark):
