@@ -117,15 +117,18 @@ def status_versions(station_lines: DataFrame, more: Sequence[str] = ()) -> DataF
                       "connection_status_type_id", "is_operational", "power_kw", "data_quality_error", *more)
 
 
-def status_changes(versions: DataFrame) -> DataFrame:
-    """Versions whose operational state differs (null-safe) from the previous one."""
+def status_changes(versions: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Versions whose operational state differs (null-safe) from the previous one.
+
+    ``more`` names further columns of the versions to keep.
+    """
     w = Window.partitionBy(*STATION_KEY).orderBy("valid_from")
-    prev = versions.select(*STATION_KEY, "valid_from", "is_operational",
+    prev = versions.select(*STATION_KEY, "valid_from", "is_operational", *more,
                            F.lag("is_operational").over(w).alias("_prev"),
                            F.lag("valid_from").over(w).alias("_prev_at"))
     changed = prev.where(F.col("_prev_at").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("is_operational")))
     return changed.select(*STATION_KEY, F.col("valid_from").alias("changed_at"),
-                          F.col("_prev").alias("from_operational"), F.col("is_operational").alias("to_operational"))
+                          F.col("_prev").alias("from_operational"), F.col("is_operational").alias("to_operational"), *more)
 
 
 def station_records(station_lines: DataFrame) -> DataFrame:
@@ -140,6 +143,17 @@ def station_records(station_lines: DataFrame) -> DataFrame:
                        F.when(J.is_present(dlsu) & (J.json_type(dlsu) != "VOID"), J.raw_text(dlsu)).alias("_dlsu_raw"))
 
 
+def newest_records(station_lines: DataFrame) -> DataFrame:
+    """The newest record of each station, parsed in ``_v``: by status date, then by landing."""
+    order = [F.col(c).desc_nulls_last() for c in ("date_last_status_update", "landed_at", "file_path", "line_no")]
+    return latest_per_key(station_records(station_lines).where("station_id is not null"), ["station_id"], order)
+
+
+def listed_connectors(station_lines: DataFrame) -> DataFrame:
+    """Flattened rows of each station's newest record: what it lists now, unlike the snapshot."""
+    return station_rows(newest_records(station_lines).select("file_path", "line_no", "landed_at", "_v"))
+
+
 def late_updates(station_lines: DataFrame) -> DataFrame:
     """Records that landed after a newer version of the same station had landed.
 
