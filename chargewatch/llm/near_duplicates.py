@@ -251,19 +251,22 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """Per row: doc_id, n_shingles, component_id (the smallest doc_id reachable), kept.
 
     Documents are linked from a similarity of ``percent`` on.
-    A row without words is linked with nothing. Rows that repeat a doc_id are judged each by
-    its own text. A row without a doc_id links nothing; it has no component and is kept.
+    A row without words is linked with nothing. A row without a doc_id links nothing; it has
+    no component and is kept. Rows that repeat a doc_id with the same words share one verdict.
+    If their words differ, the id can't say which of them to drop: all are kept and link nothing.
     """
     docs = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     signed = landed(signatures(docs), "signatures")
-    usable = signed.where("doc_id is not null and n_shingles > 0")
+    shared = signed.where("doc_id is not null").groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+    unclear = landed(shared.where("low <> high").select("doc_id", F.lit(True).alias("unclear")), "shared_ids")
+    usable = signed.where("doc_id is not null and n_shingles > 0").join(unclear, "doc_id", "left_anti")
     sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     found = components(links(overlap_lists(sets, percent), docs, percent=percent))
     sets = sets.select("set_key", F.col("doc_id").alias("first_id")).join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     # stored, so that Spark can split the join where one set has very many copies
     groups = landed(sets.select("set_key", F.coalesce("component_id", "first_id").alias("component_id")), "set_groups")
-    out = signed.drop("sketch").join(groups, "set_key", "left")
-    root = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    out = signed.drop("sketch").join(groups, "set_key", "left").join(unclear, "doc_id", "left")
+    root = F.when((F.col("n_shingles") > 0) & F.col("unclear").isNull(), F.col("component_id"))
     out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(root, "doc_id")).alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 

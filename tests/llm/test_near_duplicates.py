@@ -103,6 +103,15 @@ def test_odd_rows(spark):
     assert nd.duplicate_groups(frame.limit(0)).count() == 0
 
 
+def test_an_id_of_different_texts_loses_none_of_them(spark):
+    text, other = "a b c d e f g h i j k l m n o p q r s t u v", "w x y z one two three four five six"
+    rows = [(1, text), (3, text + " more"), (3, other), (4, text), (5, other)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, nd.without_duplicates(frame).collect())) == sorted(row for row in rows if row[0] != 4)
+    groups = sorted(tuple(row) for row in nd.duplicate_groups(frame).select("doc_id", "component_id", "kept").collect())
+    assert groups == [(1, 1, True), (3, 3, True), (3, 3, True), (4, 1, False), (5, 5, True)]
+
+
 def test_overlaps_in_column_blocks():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 90, 40)) for _ in range(7)]
