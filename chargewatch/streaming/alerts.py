@@ -10,7 +10,7 @@ from chargewatch.operators.flatten import weather_rows
 from chargewatch.plans.silver import ZONE_KEY
 from chargewatch.session import prepare
 from chargewatch.sources.landing import newest_stations
-from chargewatch.streaming.silver_stream import WEATHER_STATE_COLS, StreamMerge, run_stream
+from chargewatch.streaming.silver_stream import WEATHER_STATE_COLS, NewestRows, run_stream
 
 READING_KEY = [*ZONE_KEY, "ingested_at"]
 
@@ -40,9 +40,6 @@ def stream_severe_weather(spark: SparkSession, source_dir: str, state_dir: str,
     """
     prepare(spark)
     order = [F.col("file_path").desc(), F.col("line_no").desc()]
-    state = StreamMerge(spark, state_dir, lambda records: weather_rows(records).where("ingested_at is not null"), READING_KEY, order, WEATHER_STATE_COLS)
+    state = NewestRows(spark, state_dir, lambda records: weather_rows(records).where("ingested_at is not null"), READING_KEY, order, WEATHER_STATE_COLS)
     run_stream(spark, source_dir, checkpoint, state, files_per_batch, timeout_s)
-    readings = state.current()
-    if readings is None:
-        readings = spark.createDataFrame([], "lat_round double, lon_round double, ingested_at timestamp, condition string")
-    return with_exposure(severe_onsets(readings), ev)
+    return with_exposure(severe_onsets(state.current()), ev)

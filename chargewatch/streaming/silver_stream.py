@@ -3,12 +3,12 @@
 A Structured Streaming file source picks up each landed file once, in any folder below the
 source folder (landings are dated subfolders); its checkpoint records progress, so a restart
 resumes without loss or double counting. ``foreachBatch`` flattens each micro-batch by the
-batch rules and writes only the newest row of each key in it, so a batch costs what it
-changes. Reading merges these changes with the last base; once enough have gathered they
-are merged into a new base. A replayed batch writes the same folder again, and because the
-newest-row rule is a total order, neither replays nor batch boundaries change the result.
+batch rules and appends the newest row of each key in it to one table, so a batch costs what
+it changes. Reading takes the newest row of each key. A replayed batch replaces its own part
+of the table, and because the newest-row rule is a total order, neither replays nor batch
+boundaries change the result.
 
-The state keeps the tie-break columns (landed_at, file_path, line_no, element_index); the
+The table keeps the tie-break columns (landed_at, file_path, line_no, element_index); the
 published snapshot drops them and is stamped with the run time.
 """
 
@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch import schemas
@@ -26,7 +26,7 @@ from chargewatch.config import DEFAULT_RUN_TS, utc
 from chargewatch.operators.dedup import latest_per_key
 from chargewatch.operators.flatten import station_rows, weather_rows
 from chargewatch.plans import silver
-from chargewatch.session import complete_folders, prepare
+from chargewatch.session import path_exists, prepare
 from chargewatch.sources import bronze
 
 log = logging.getLogger(__name__)
@@ -37,62 +37,36 @@ STATION_STATE_COLS = [c for c in schemas.EV_NAMES if c not in ("valid_from", "va
 WEATHER_STATE_COLS = [c for c in schemas.WEATHER_NAMES if c != "processed_at"] + ["landed_at", "file_path", "line_no"]
 
 
-#: Changes of so many batches are merged into a new base.
-MOST_CHANGES = 16
+class NewestRows:
+    """A table of flattened rows, written batch by batch, of which the newest per key count."""
 
+    def __init__(self, spark: SparkSession, path: str, flatten: Callable[[DataFrame], DataFrame], keys: list[str], order: list[Column], columns: list[str]):
+        self.spark, self.path, self.flatten, self.keys, self.order, self.columns = spark, path, flatten, keys, order, columns
 
-class StreamMerge:
-    """The newest row of each key over all micro-batches, as a base and later changes."""
+    def _newest(self, lines: DataFrame) -> DataFrame:
+        rows = self.flatten(bronze.records(lines.select(*bronze.LINE_COLUMNS))).select(*self.columns)
+        return latest_per_key(rows, self.keys, self.order)
 
-    def __init__(self, spark: SparkSession, state_dir: str, flatten, keys: list[str], order, state_cols: list[str], most_changes: int = MOST_CHANGES):
-        self.spark, self.state_dir, self.most_changes = spark, state_dir.rstrip("/"), most_changes
-        self.flatten, self.keys, self.order, self.state_cols = flatten, keys, order, state_cols
-        self.written: set[str] = set()
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the newest rows of a micro-batch of lines as the partition of that batch."""
+        rows = self._newest(batch).withColumn("batch", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
+        log.info("added batch %d to %s", batch_id, self.path)
 
-    def _complete(self, kind: str) -> list[tuple[int, str]]:
-        found = complete_folders(self.spark, f"{self.state_dir}/{kind}=*")
-        return sorted((int(path.rsplit("=", 1)[1]), path) for path in found)
+    def current(self) -> DataFrame:
+        """The newest row of each key over all batches; none before the first."""
+        nothing = self._newest(self.spark.createDataFrame([], LINES_DDL))
+        if not path_exists(self.spark, self.path):
+            return nothing
+        return latest_per_key(self.spark.read.schema(nothing.schema).parquet(self.path).select(*self.columns), self.keys, self.order)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.state_dir}/{name}")
-        self.written.add(name)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what a micro-batch changes."""
-        rows = self.flatten(bronze.records(batch.select(*bronze.LINE_COLUMNS))).select(*self.state_cols)
-        self._write(latest_per_key(rows, self.keys, self.order), f"batch={batch_id}")
-        changes = self._changes()
-        if len(changes) >= self.most_changes:
-            last = changes[-1][0]
-            self._write(self.current(), f"base={last}")
-            self._drop([f"batch={number}" for number, _ in changes])
-        log.info("merged batch %d into %s", batch_id, self.state_dir)
-
-    def _changes(self) -> list[tuple[int, str]]:
-        base = self._complete("base")
-        return [part for part in self._complete("batch") if not base or part[0] > base[-1][0]]
-
-    def _drop(self, names: list[str]) -> None:
-        """Delete merged changes that this run wrote; those of earlier runs stay, unread."""
-        for name in self.written.intersection(names):
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self.written.discard(name)
-
-    def current(self) -> DataFrame | None:
-        """The newest row of each key, or None before the first batch."""
-        paths = [path for _, path in [*self._complete("base")[-1:], *self._changes()]]
-        if not paths:
-            return None
-        parts = [self.spark.read.parquet(path).select(*self.state_cols) for path in paths]
-        return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
-
-
-def run_stream(spark: SparkSession, source_dir: str, checkpoint: str, merge: StreamMerge, files_per_batch: int,
-         timeout_s: float | None) -> None:
+def run_stream(spark: SparkSession, source_dir: str, checkpoint: str, rows: NewestRows, files_per_batch: int,
+               timeout_s: float | None) -> None:
+    """Add the lines of all files that are new since the last run."""
     stream = (spark.readStream.schema(LINES_DDL).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(lambda df, bid: merge.merge(df, bid))
+    query = (stream.writeStream.foreachBatch(rows.add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
     if query.isActive:
@@ -105,13 +79,9 @@ def stream_station_silver(spark: SparkSession, source_dir: str, state_dir: str,
                           timeout_s: float | None = None) -> DataFrame:
     """Process newly landed station files into Silver; return the current snapshot."""
     prepare(spark)
-    merge = StreamMerge(spark, state_dir, station_rows, silver.STATION_KEY, silver.station_order(),
-                        STATION_STATE_COLS)
-    run_stream(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
-    state = merge.current()
-    if state is None:
-        return spark.createDataFrame([], silver.SILVER_EV_DDL)
-    stamped = state.withColumns({"valid_from": F.lit(utc(run_ts)).cast("timestamp"),
+    rows = NewestRows(spark, state_dir, station_rows, silver.STATION_KEY, silver.station_order(), STATION_STATE_COLS)
+    run_stream(spark, source_dir, checkpoint, rows, files_per_batch, timeout_s)
+    stamped = rows.current().withColumns({"valid_from": F.lit(utc(run_ts)).cast("timestamp"),
                                  "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
     return stamped.select(*schemas.EV_NAMES)
 
@@ -121,9 +91,6 @@ def stream_weather_silver(spark: SparkSession, source_dir: str, state_dir: str,
                           timeout_s: float | None = None) -> DataFrame:
     """Process newly landed weather files into Silver; return the current snapshot."""
     prepare(spark)
-    merge = StreamMerge(spark, state_dir, weather_rows, silver.ZONE_KEY, silver.weather_order(), WEATHER_STATE_COLS)
-    run_stream(spark, source_dir, checkpoint, merge, files_per_batch, timeout_s)
-    state = merge.current()
-    if state is None:
-        return spark.createDataFrame([], silver.SILVER_WEATHER_DDL)
-    return state.withColumn("processed_at", F.lit(utc(run_ts)).cast("timestamp")).select(*schemas.WEATHER_NAMES)
+    rows = NewestRows(spark, state_dir, weather_rows, silver.ZONE_KEY, silver.weather_order(), WEATHER_STATE_COLS)
+    run_stream(spark, source_dir, checkpoint, rows, files_per_batch, timeout_s)
+    return rows.current().withColumn("processed_at", F.lit(utc(run_ts)).cast("timestamp")).select(*schemas.WEATHER_NAMES)

@@ -153,8 +153,7 @@ def test_stream_resumes_after_a_stop_without_loss_or_double_counting(spark, data
     assert resumed.exceptAll(batch).count() == 0 and batch.exceptAll(resumed).count() == 0
 
 
-def test_weather_stream_with_new_bases_equals_batch_build(spark, data_root, scratch_dir, monkeypatch):
-    monkeypatch.setattr(silver_stream.StreamMerge.__init__, "__defaults__", (2,))
+def test_weather_stream_equals_batch_build_after_each_stop(spark, data_root, scratch_dir):
     lines = spark.read.parquet(f"{data_root}/sf0.001/weather_lines.parquet")
     for i, rows in enumerate(lines.randomSplit([1.0] * 5, 3)):
         rows.coalesce(1).write.parquet(f"{scratch_dir}/landed/{i}")
@@ -165,15 +164,15 @@ def test_weather_stream_with_new_bases_equals_batch_build(spark, data_root, scra
 
 def test_a_batch_writes_only_what_it_changes(spark, data_root, scratch_dir):
     lines = spark.read.parquet(f"{data_root}/sf0.001/station_lines.parquet")
-    state = silver_stream.StreamMerge(spark, f"{scratch_dir}/state", silver.station_rows, silver.STATION_KEY, silver.station_order(), silver_stream.STATION_STATE_COLS, 3)
-    state.merge(lines, 0)
-    one = lines.where("line_no = 1").limit(1)
-    state.merge(one, 1)
-    state.merge(one, 1)
-    assert spark.read.parquet(f"{scratch_dir}/state/batch=1").count() <= silver.station_rows(silver.bronze.records(one)).count()
+    state = silver_stream.NewestRows(spark, f"{scratch_dir}/state", silver.station_rows, silver.STATION_KEY, silver.station_order(), silver_stream.STATION_STATE_COLS)
+    assert state.current().count() == 0
+    state.add(lines, 0)
     before = sorted(map(str, state.current().collect()))
-    state.merge(one, 2)
-    assert [p.rsplit("/", 1)[1] for p in silver_stream.complete_folders(spark, f"{scratch_dir}/state/*")] == ["base=2"]
+    one = lines.where("line_no = 1").limit(1)
+    state.add(one, 1)
+    state.add(one, 1)
+    state.add(lines.limit(0), 2)
+    assert 0 < spark.read.parquet(f"{scratch_dir}/state/batch=1").count() <= silver.station_rows(silver.bronze.records(one)).count()
     assert sorted(map(str, state.current().collect())) == before
 
 
