@@ -80,3 +80,31 @@ def repair_time_by_operator(spark: SparkSession, tables_dir: str, run_ts: dt.dat
     """Median hours to repair per network operator, with outages that are still open."""
     versions = silver.status_versions(read_table(spark, tables_dir, "station_lines"), more=["operator_name"])
     return median_repair(outage_durations(versions, run_ts))
+
+
+def rate_shifts(outages: DataFrame, first_day: dt.date, last_day: dt.date, least_gain: float = 8.0) -> DataFrame:
+    """Per zone the day from which outages came at another rate, if one rate explains them worse.
+
+    For every possible day the log-likelihood of a constant rate before and another one from
+    then on is compared with that of a single rate. It is greatest next to a day with outages,
+    so only those days are tried. A gain of 8 comes by chance in less than one zone in a hundred.
+    """
+    length = (last_day - first_day).days + 1
+    day = F.datediff(F.to_date("changed_at"), F.lit(first_day))
+    days = outages.where("lat_round is not null and lon_round is not null").groupBy(*silver.ZONE_KEY, day.alias("day")).agg(F.count("*").alias("n")).where(F.col("day").between(0, length - 1))
+    zone = Window.partitionBy(*silver.ZONE_KEY)
+    rows = days.withColumns({"total": F.sum("n").over(zone), "seen": F.sum("n").over(zone.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))})
+    cuts = F.inline(F.array(F.struct(F.col("day").alias("cut"), (F.col("seen") - F.col("n")).alias("before")), F.struct((F.col("day") + 1).alias("cut"), F.col("seen").alias("before"))))
+    rows = rows.select(*silver.ZONE_KEY, "total", cuts).where(F.col("cut").between(1, length - 1)).withColumn("after", F.col("total") - F.col("before"))
+    explained = lambda count, over: F.when(count > 0, count * F.log(count / over)).otherwise(0.0)
+    gain = explained(F.col("before"), F.col("cut")) + explained(F.col("after"), length - F.col("cut")) - explained(F.col("total"), F.lit(length))
+    best = rows.groupBy(*silver.ZONE_KEY).agg(F.max(F.struct(gain.alias("gain"), (-F.col("cut")).alias("low"), "before", "after")).alias("best")).where(F.col("best.gain") >= least_gain)
+    cut = -F.col("best.low")
+    return best.select(*silver.ZONE_KEY, F.date_add(F.lit(first_day), cut).alias("changed_on"), (F.col("best.before") / cut).alias("daily_before"),
+                       (F.col("best.after") / (length - cut)).alias("daily_after"), F.col("best.gain").alias("gain"))
+
+
+def outage_rate_shifts(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2024, 3, 1), last_day: dt.date = dt.date(2024, 5, 29)) -> DataFrame:
+    """When a zone's rate of outages changed for good, to see where the grid or the hardware got worse."""
+    versions = silver.status_versions(read_table(spark, tables_dir, "station_lines"), more=silver.ZONE_KEY)
+    return rate_shifts(outage_starts(versions), first_day, last_day)

@@ -286,3 +286,22 @@ def test_silent_connectors_are_found_while_files_land(spark, tables, scratch_dir
             got.append(sorted((row.station_id, row.connection_id, micros(row.last_seen), micros(row.alert_at)) for row in found.collect()))
             due = [alert for alert in expected if alert[3] < micros(clock)]
             assert got[-1] == due
+
+
+def test_rate_shifts_are_the_likeliest_of_all_days(spark):
+    """Made-up outages: a zone that gets worse, one that gets better, a steady one and a single outage."""
+    first, length = dt.date(2024, 3, 1), 60
+    days = {(1.0, 1.0): [*range(0, 40, 9), *range(40, 60), *range(41, 60)], (2.0, 1.0): [*range(20)] * 2, (3.0, 1.0): list(range(0, 60, 2)), (4.0, 1.0): [59]}
+    rows = [(*zone, dt.datetime.combine(first, dt.time(5)) + dt.timedelta(days=day)) for zone, own in days.items() for day in own]
+    rows += [(None, 1.0, rows[0][2]), (4.0, 1.0, dt.datetime(2024, 2, 1))]
+    frame = spark.createDataFrame(rows, "lat_round double, lon_round double, changed_at timestamp")
+    part = lambda count, over: count * math.log(count / over) if count else 0
+    expected = {}
+    for zone, own in days.items():
+        counts = {cut: sum(day < cut for day in own) for cut in range(1, length)}
+        gain = {cut: part(n, cut) + part(len(own) - n, length - cut) - part(len(own), length) for cut, n in counts.items()}
+        cut = max(gain, key=gain.get)
+        expected[zone] = (first + dt.timedelta(days=cut), pytest.approx(counts[cut] / cut), pytest.approx((len(own) - counts[cut]) / (length - cut)), pytest.approx(gain[cut]))
+    got = lambda **least: {tuple(row[:2]): tuple(row[2:]) for row in outages.rate_shifts(frame, first, first + dt.timedelta(days=length - 1), **least).collect()}
+    assert got(least_gain=0.0) == expected
+    assert got().keys() == {(1.0, 1.0), (2.0, 1.0)} and expected[1.0, 1.0][0] == dt.date(2024, 4, 10)
