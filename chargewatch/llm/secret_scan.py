@@ -109,9 +109,10 @@ def trigrams(text: str) -> set[str]:
 
 def trigram_index(docs: DataFrame, wanted: Iterable[str]) -> DataFrame:
     """(trigram, doc_id) for each of the wanted trigrams that a text has, in any letter case."""
-    text = F.lower("text")
-    there = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in sorted(wanted))))
-    return docs.select("doc_id", F.explode(there).alias("trigram"))
+    # a column of its own, so that a text is put into lower case once and not for each trigram
+    small = docs.select("doc_id", F.lower("text").alias("small"))
+    there = F.array_compact(F.array(*(F.when(F.contains("small", F.lit(t)), F.lit(t)) for t in sorted(wanted))))
+    return small.select("doc_id", F.explode(there).alias("trigram"))
 
 
 def candidates(index: DataFrame, queries: dict[str, set[str]]) -> DataFrame:
