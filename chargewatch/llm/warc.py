@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewatch.llm.common import landed
 from chargewatch.session import work_dir
 from chargewatch.sources.tables import read_table
 
@@ -47,6 +48,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
 
     heads = rows.select("page_id", "url", "payload_key", F.length("payload").alias("bytes"), sha1_base32(F.col("payload")).alias("digest"))
     shared = heads.where(F.col("bytes") >= least_bytes).groupBy("payload_key").agg(F.max("page_id").alias("response_id"))
+    # stored, so that Spark can split the join where very many pages share a payload
+    shared = landed(shared, "shared_payloads")
     heads = heads.join(shared, "payload_key", "left")
     revisit = F.col("response_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_id"))
     name = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
