@@ -6,8 +6,9 @@ estimate its similarity, and the full shingle sets confirm it. Links then spread
 smallest document id through each connected group.
 
 Equal shingle sets are handled as one document, so any number of copies costs one. A long
-list is compared in blocks, and a task passes on only the links that join something new;
-its output therefore grows with the list, not with its pairs.
+list is compared in blocks, each with the next one, which joins the many texts of one kind.
+Only documents that are still apart after that meet in the remaining pairs of blocks, so
+the work on a list of similar texts grows with its length, not with its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.llm.common import landed, text_blocks
@@ -101,7 +102,8 @@ def overlap_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     the same documents are kept once.
     """
     kept = sets.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = kept.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    # counts are stored before joins, so that Spark can split a very frequent value
+    shared = landed(kept.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "shared_values")
     prefix = F.col("size") - F.floor(F.col("size") * least_shared(percent) / SKETCH) + 1
     rarest = (kept.join(shared, "value").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("found"))
               .withColumn("left", prefix - (F.col("size") - F.size("found"))).where("left > 0")
@@ -110,7 +112,7 @@ def overlap_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = F.xxhash64("doc_id").cast("decimal(38,0)")
     lists = (rarest.groupBy("value").agg(F.count("*").alias("n"), F.sum(members).alias("members")).where("n > 1")
              .groupBy("n", "members").agg(F.min("value").alias("value")).select("value", "n"))
-    return rarest.join(lists, "value")
+    return rarest.join(landed(lists, "overlap_lists"), "value")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -185,6 +187,62 @@ def joining_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCEN
     return found
 
 
+def compared(meetings: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Confirmed links (a, b), a > b, that join the documents of each meeting (meeting, doc_id)."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, ids, sets = None, [], []
+        for batch in batches:
+            found = []
+            for at, doc, shingles in zip(*(batch[c] for c in batch.columns), strict=True):
+                if at != key:
+                    found += joining_links(np.array(ids), sets, percent) if len(ids) > 1 else []
+                    key, ids, sets = at, [], []
+                ids.append(doc)
+                sets.append(np.frombuffer(shingles, np.uint64))
+            yield pd.DataFrame(found, columns=["a", "b"])
+        yield pd.DataFrame(joining_links(np.array(ids), sets, percent) if len(ids) > 1 else [], columns=["a", "b"])
+
+    dealt = meetings.join(sets.select("doc_id", "shingles"), "doc_id").select("meeting", "doc_id", "shingles")
+    found = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(compare, "a long, b long")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+
+
+def blocks_needed() -> Column:
+    """Into how many blocks a group of documents with the column ``size`` is cut."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_BYTES))
+
+
+def neighbouring_blocks(lists: DataFrame) -> DataFrame:
+    """(meeting, doc_id): each block of a list meets the next one, and the last the first."""
+    own, n = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("blocks")
+    other = F.explode(F.array_distinct(F.array(F.pmod(own + 1, n), F.pmod(own + n - 1, n))))
+    return lists.select("value", "doc_id", own.alias("own"), other.alias("other")).select(
+        F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "doc_id")
+
+
+def blocks_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """(meeting, doc_id): all pairs of blocks whose documents aren't joined yet.
+
+    ``lists`` has value, doc_id and size; ``groups`` gives the component_id of joined
+    documents. In each list a large group has blocks of its own, which needn't meet each
+    other. All other documents share the blocks of side -1.
+    """
+    rows = lists.join(groups, "doc_id", "left").select("value", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("root"))
+    rows = landed(rows, "long_lists")
+    large = landed(rows.groupBy("value", "root").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+                   .select("value", "root", F.xxhash64("root").bitwiseAND(F.lit((1 << 63) - 1)).alias("side")), "large_groups")
+    rows = rows.join(large, ["value", "root"], "left").select("value", "doc_id", "size", F.coalesce("side", F.lit(-1).cast("long")).alias("side"))
+    sides = landed(rows.groupBy("value", "side").agg(blocks_needed().alias("blocks")), "list_sides")
+    block = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    pairs = (sides.toDF("value", "low", "low_blocks").join(sides.toDF("value", "high", "high_blocks"), "value")
+             .where("low < high or low = -1 and high = -1").withColumn("i", block("low_blocks")).withColumn("j", block("high_blocks"))
+             .where("low < high or i <= j"))
+    ends = F.array_distinct(F.array(F.struct(F.col("low").alias("side"), F.col("i").alias("block")), F.struct(F.col("high").alias("side"), F.col("j").alias("block"))))
+    pairs = pairs.select("value", F.xxhash64("value", "low", "i", "high", "j").alias("meeting"), F.explode(ends).alias("end")).select("value", "meeting", "end.*")
+    rows = rows.join(sides, ["value", "side"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return rows.join(pairs, ["value", "side", "block"]).select("meeting", "doc_id")
+
+
 def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Confirmed links (a, b), a > b, that join the documents of each list.
 
@@ -197,32 +255,19 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int =
                 sizes, shingles = pa.array([s.nbytes for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), sizes, shingles], ["doc_id", "size", "shingles"])
 
+    lists = landed(lists.select("value", "doc_id"), "overlaps")
     listed = docs.select("doc_id", F.col(text)).join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = landed(listed.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")
-    needed = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_BYTES))
-    blocks = lists.join(sets.select("doc_id", "size"), "doc_id").groupBy("value").agg(needed.alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (lists.join(blocks, "value").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", other)
-             .where("own <> other or blocks = 1")
-             .select("value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id"))
-    dealt = dealt.join(sets.select("doc_id", "shingles"), "doc_id").select("value", "low", "high", "doc_id", "shingles")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, ids, sets = None, [], []
-        for batch in batches:
-            found = []
-            for *at, doc, shingles in zip(*(batch[c] for c in batch.columns), strict=True):
-                if at != key:
-                    found += joining_links(np.array(ids), sets, percent) if len(ids) > 1 else []
-                    key, ids, sets = at, [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(shingles, np.uint64))
-            yield pd.DataFrame(found, columns=["a", "b"])
-        yield pd.DataFrame(joining_links(np.array(ids), sets, percent) if len(ids) > 1 else [], columns=["a", "b"])
-
-    keys = ["value", "low", "high"]
-    found = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    lists = lists.join(sets.select("doc_id", "size"), "doc_id")
+    blocks = landed(lists.groupBy("value").agg(blocks_needed().alias("blocks")), "list_blocks")
+    found = compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent)
+    # up to three blocks have all met
+    long = blocks.where("blocks > 3").select("value")
+    if long.isEmpty():
+        return found
+    joined = components(found)
+    apart = blocks_apart(lists.join(long, "value", "left_semi"), joined)
+    return joined.toDF("a", "b").union(compared(apart, sets, percent))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -235,10 +280,10 @@ def components(edges: DataFrame) -> DataFrame:
     edges, before = landed(edges, "links"), None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        least = landed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "least_neighbours")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         large = landed(large.distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        least = landed(large.groupBy("a").agg(F.min("b").alias("root")), "least_neighbours")
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "root"), F.struct(F.col("b").alias("a"), "root"))).alias("e"))
         edges = landed(small.select("e.a", F.col("e.root").alias("b")).where("a > b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -56,7 +56,7 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     rows = corpus()
     expected = brute_force(rows)
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    for block in (512, 40):
+    for block in (512, 40, 6):
         monkeypatch.setattr(nd, "BLOCK_ROWS", block)
         assert {r[0]: tuple(r[1:]) for r in nd.duplicate_groups(frame).collect()} == expected
 
@@ -90,6 +90,20 @@ def test_estimate_counts_the_smallest_values_of_the_union():
             assert nd.likely_linked([s[:nd.SKETCH] for s in sets], least).tolist() == expected.tolist()
 
 
+def test_documents_still_apart_meet_each_other(spark, monkeypatch):
+    """In a long list every two documents meet, unless they are joined already."""
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 10)
+    roots = {i: 0 for i in range(100)} | {i: 100 for i in range(100, 140)} | {i: 140 + (i - 140) // 3 * 3 for i in range(140, 170)}
+    lists = spark.createDataFrame([(value, i, 8) for value, top in ((1, 170), (2, 100)) for i in range(top)], "value long, doc_id long, size long")
+    groups = spark.createDataFrame([(i, root) for i, root in roots.items() if i != root], "doc_id long, component_id long")
+    met = {}
+    for meeting, doc in nd.blocks_apart(lists, groups).collect():
+        met.setdefault(meeting, set()).add(doc)
+    together = {(a, b) for docs in met.values() for a in docs for b in docs}
+    assert all((a, b) in together for a in roots for b in roots if roots[a] != roots[b])
+    assert nd.blocks_apart(lists.where("value = 2"), groups).count() == 0
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "a long, b long")
     assert dict(nd.components(edges).collect()) == {i: 0 for i in range(1, 41)} | {101: 100}
