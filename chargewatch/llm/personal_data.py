@@ -2,9 +2,10 @@
 
 E-mail and network addresses, card and phone numbers are found by their form and serve as
 seeds. The two words before an identifier are a lexical pattern. Patterns and the values
-that follow them form a graph, on which Spark scores both sides in turn: a pattern by how
-much of what follows it is known to be personal, a value by its best pattern. Values with
-a digit that follow a pattern of high confidence are then reported too, wherever they stand.
+that follow them form a graph, on which Spark scores patterns in rounds, by how much of what
+follows them is known to be personal. Values with a digit that follow a pattern of high
+confidence are known from then on, until a round finds no more. They are reported too,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -29,8 +31,8 @@ FOUND = "context"
 LEAST_SEEDS = 5
 #: 64-bit words of the bitmap that says which word pairs can be patterns.
 BITMAP = 1 << 17
-#: Rounds of scoring, and the score from which a pattern counts.
-ROUNDS, CONFIDENT = 4, 0.5
+#: The score from which a pattern counts: the share of its occurrences before known values.
+CONFIDENT = 0.5
 #: The shortest value that a pattern can find.
 LEAST_LENGTH = 5
 
@@ -41,8 +43,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBERED = re.compile(r"[0-9]\S*")
-#: Characters before an identifier that are read for its pattern.
-_BEFORE = 80
+#: Longer values are compared by a digest of the whole value.
+_LONG = 200
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,9 +82,18 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
 
 def pattern_before(text: str, start: int) -> str | None:
     """The two whole words before ``start``, in lower case."""
-    first = max(0, start - _BEFORE)
-    words = text[first:start].lower().split()
-    return " ".join(words[-2:]) if len(words) > 2 or len(words) == 2 and not first else None
+    width = 64
+    while True:
+        first = max(0, start - width)
+        words = text[first:start].lower().split()
+        if len(words) > 2 or not first:
+            return " ".join(words[-2:]) if len(words) > 1 else None
+        width *= 2
+
+
+def comparable(value: str) -> str:
+    """``value``, or for a long one its digest, so that the graph stays small."""
+    return value if len(value) <= _LONG else sha256(value.encode("utf-8", "surrogatepass")).hexdigest()
 
 
 def identifiers(text: str) -> tuple[list, ...]:
@@ -100,7 +111,7 @@ def identifiers(text: str) -> tuple[list, ...]:
             found.append((start, len(KINDS), end))
     found.sort()
     columns = tuple(map(list, zip(*found, strict=True))) or ([], [], [])
-    return *columns, [pattern_before(text, start) for start in columns[0]], [text[a:b][:200] for a, _, b in found]
+    return *columns, [pattern_before(text, start) for start in columns[0]], [comparable(text[a:b]) for a, _, b in found]
 
 
 def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 def personal_values(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(value): what follows a pattern after which most words are personal data.
 
-    ``found`` has the identifiers of each text in the column ``ids``. Values believed in one
+    ``found`` has the identifiers of each text in the column ``ids``. Values found in one
     round are seeds of the next, so they can make further patterns count.
     """
     edges = found.select(F.explode("ids").alias("i")).where("i.pattern is not null")
@@ -142,15 +153,13 @@ def personal_values(found: DataFrame, docs: DataFrame) -> DataFrame:
     able = edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= LEAST_SEEDS).select("pattern")
     totals = landed(occurrences(docs, landed(able, "patterns")), "pattern_totals")
     edges = landed(edges.join(totals, "pattern"), "pattern_graph")
-    known = F.max(F.col("seed").cast("double"))
-    values = edges.groupBy("value").agg(known.alias("belief"))
-    for _ in range(ROUNDS):
-        scores = edges.join(values, "value").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.col("belief")) / F.max("total")).alias("score"), F.count_if(F.col("belief") >= CONFIDENT).alias("seeds"))
-        scores = landed(scores.where(F.col("seeds") >= LEAST_SEEDS).select("pattern", "score"), "pattern_scores")
-        best = F.least(F.coalesce(F.max("score"), F.lit(0.0)), F.lit(1.0))
-        values = landed(edges.join(scores, "pattern", "left").groupBy("value").agg(F.greatest(known, best).alias("belief")), "value_beliefs")
-    return values.where(F.col("belief") >= CONFIDENT).select("value")
+    values, before = landed(edges.where("seed").select("value").distinct(), "known_values"), -1
+    while (now := values.count()) > before:
+        scores = edges.join(values, "value").groupBy("pattern").agg((F.sum("n") / F.max("total")).alias("score"), F.count("*").alias("seeds"))
+        sure = landed(scores.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= CONFIDENT)).select("pattern"), "sure_patterns")
+        values = landed(edges.join(sure, "pattern", "left_semi").select("value").union(values).distinct(), "known_values")
+        before = now
+    return values
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
