@@ -1,8 +1,8 @@
 """Text quality by a vote of the nearest labelled neighbours.
 
-A text's terms are its hashed character pairs and its immediately repeated words. A singular
-value decomposition of a bounded labelled sample turns term frequencies into latent-semantic
-vectors. Every text is compared with all labelled vectors, block by block, and its nearest
+A text's terms are its hashed character pairs and whether neighbouring words are equal. A
+bounded labelled sample teaches how much each term tells the classes apart, and its singular
+value decomposition turns the weighted terms into latent-semantic vectors. Every text is compared with all labelled vectors, block by block, and its nearest
 neighbours vote with their cosine similarity as weight.
 """
 
@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from chargewatch.llm.common import is_share, unused
 from chargewatch.sources.tables import read_table
 
-TERMS = 2048
+#: Slots of hashed character pairs; two more terms count equal and different neighbouring words.
+PAIRS = 2048
+TERMS = PAIRS + 2
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Labelled texts of each class that the model keeps; this bounds what is broadcast.
 SAMPLE = 1500
-#: Repeated words that good texts have by chance, which matter in short ones.
-CHANCE = 2
+#: Added to each term's variance, so that terms of a few texts don't weigh much.
+STEADY = 1e-4
 #: Texts compared at once.
 BLOCK = 512
 #: Parts that the documents are dealt into, and the part whose labels aren't learnt.
@@ -35,16 +37,18 @@ FOLDS, HELD_OUT = 3, 1
 
 
 def term_shares(texts: list[str | None]) -> np.ndarray:
-    """Per text the square root of each term's share, a row of length one; all zero without terms."""
+    """Per text the square roots of each character pair's share of all pairs, and of both kinds of neighbouring words."""
     out = np.zeros((len(texts), TERMS), np.float32)
     for row, text in zip(out, texts, strict=True):
         raw = (text or "").encode("utf-8", "surrogatepass")
         codes = np.frombuffer(raw, np.uint8).astype(np.uint32)
         pairs = (codes[:-1] << 8 | codes[1:]) * np.uint32(2654435761) >> np.uint32(21)
-        row[:] = np.bincount(pairs, minlength=TERMS)
+        row[:PAIRS] = np.bincount(pairs, minlength=PAIRS)
         words = raw.split()
-        row[0] += 5 * max(0, sum(map(eq, words, words[1:])) - CHANCE)
-        row /= max(1, row.sum())
+        row[PAIRS] = sum(map(eq, words, words[1:]))
+        row[PAIRS + 1] = max(0, len(words) - 1) - row[PAIRS]
+        row[:PAIRS] /= max(1, len(pairs))
+        row[PAIRS:] /= max(1, len(words) - 1)
     return np.sqrt(out)
 
 
@@ -80,6 +84,14 @@ class NeighbourModel:
         return out
 
 
+def term_weights(terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How closely each term follows the label: their covariance over the term's deviation."""
+    if not len(labels):
+        return np.zeros(TERMS, np.float32)
+    apart = (labels - labels.mean()) @ (terms - terms.mean(0)) / len(labels)
+    return (np.abs(apart) / np.sqrt(terms.var(0) + STEADY)).astype(np.float32)
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> NeighbourModel:
     """Learn from ``labels`` (doc_id and a column of 0 and 1) of the documents that aren't held out.
 
@@ -100,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Neighbour
     sample = rows.mapInArrow(shares, "label int, terms binary").toPandas()
     found = np.stack([np.frombuffer(t, np.float16) for t in sample.terms]).astype(np.float32) if len(sample) else np.zeros((0, TERMS), np.float32)
     target = sample.label.to_numpy(int)
-    weights = np.log((1 + len(found)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
+    weights = term_weights(found, target)
     weighted = found * weights
     axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))[1][:, ::-1][:, :DIMENSIONS].astype(np.float32)
     counts = np.bincount(target, minlength=2)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,6 +79,24 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     assert area([(r.score, labels[r.doc_id]) for r in rows if r.held_out and r.doc_id in labels]) > 0.95
 
 
+def test_votes_match_a_plain_count():
+    """Every text against every labelled one, without blocks; the texts are made up."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["ab", "cd", "ab ab", "xyz", "é"], k=rng.randint(0, 30))) for _ in range(700)]
+    terms, labels = quality_classifier.term_shares(texts[:60]), np.array([i % 3 == 0 for i in range(60)], int)
+    weights = quality_classifier.term_weights(terms, labels)
+    axes = np.random.default_rng(1).normal(size=(quality_classifier.TERMS, 8)).astype(np.float32)
+    model = quality_classifier.NeighbourModel(weights, axes, None, labels, np.where(labels, 1.0, 2.5), 0.25)
+    model.vectors = model.latent(terms)
+    for text, score in zip(texts, model.scores(texts), strict=True):
+        own = (quality_classifier.term_shares([text])[0] * weights) @ axes
+        size = np.linalg.norm(own)
+        alike = sorted(((float(own @ other) / size if size else 0, i) for i, other in enumerate(model.vectors)), reverse=True)[:quality_classifier.NEIGHBOURS]
+        votes = [(max(0, a) * model.votes[i], labels[i]) for a, i in alike]
+        total = sum(v for v, _ in votes)
+        assert abs(score - (sum(v * good for v, good in votes) / total if total else 0.25)) < 0.02, text
+
+
 def test_odd_texts_and_missing_labels_are_scored(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 2), (None, "x" * 100_000, 3)], "doc_id long, text string, score int")
     none = spark.createDataFrame([(1, None), (None, 1), (2, 7)], "doc_id long, quality int")
