@@ -2,8 +2,8 @@
 
 Every text gets counts in one pass. Mergeable quantile sketches then describe how the
 counts are spread within each language and source, and a text is rejected when it lies
-far outside the bulk of its own group. Groups with few rows borrow the merged sketch of
-their language, or of the whole corpus.
+far outside the bulk of its own group. The fewer rows a group has, the more its limits
+lean on the merged sketches of its language and of the whole corpus.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ LEAST_WORDS = 50
 SIGNALS = {"symbols_per_word": 0.05, "capital_share": 0.05, "dup_line_share": 0.075, "word_length": 0.5}
 #: A limit lies this many interquartile ranges outside the quartiles.
 FENCE = 4.0
-#: Groups below this size use the sketch of their language, then of the corpus.
-LEAST_GROUP = 200
+#: At this size a group's own quartiles count as much as those of its language; likewise
+#: for a language and the corpus.
+HALF_TRUSTED = 20
 
 QUARTILES = (0.25, 0.75)
 
@@ -105,9 +106,14 @@ def limits(rows: DataFrame, counts: str, lang: str = "lang", source: str = "sour
     known = groups.alias("g").join(groups.groupBy("lang").agg(*merged).alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     corpus = groups.agg(*merged).select(*(F.when(F.col("n") > 0, _quartile(F.col(name), q)).alias(f"{name}_{q}") for name in signals for q in QUARTILES)).first()
 
+    def blended(name: str, q: float) -> Column:
+        value = F.lit(corpus[f"{name}_{q}"])
+        for level in ("l", "g"):
+            value += (_quartile(F.col(f"{level}.{name}"), q) - value) * F.col(f"{level}.n") / (F.col(f"{level}.n") + HALF_TRUSTED)
+        return value
+
     def bounds(name: str, slack: float) -> Column:
-        sketch = F.when(F.col("g.n") >= LEAST_GROUP, F.col(f"g.{name}")).when(F.col("l.n") >= LEAST_GROUP, F.col(f"l.{name}"))
-        low, high = (F.coalesce(_quartile(sketch, q), F.lit(corpus[f"{name}_{q}"])) for q in QUARTILES)
+        low, high = (blended(name, q) for q in QUARTILES)
         room = FENCE * F.greatest(high - low, F.lit(slack))
         return F.struct((low - room).alias("low"), (high + room).alias("high")).alias(name)
 
