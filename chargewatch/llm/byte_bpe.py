@@ -26,8 +26,10 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The special token; its id follows the last rank.
 SPECIAL = "<|endoftext|>"
-#: Texts of up to so many characters are encoded at once.
+#: Texts of up to so many characters are encoded at once, unless the caller sets another size.
 LEAF = 16_384
+#: The size for the encoding of a table, small enough that most texts are put together from parts.
+TABLE_LEAF = 512
 
 _SETTLED = re.compile(r"(?<=\S)[ \n]")
 
@@ -99,7 +101,7 @@ class ByteBpe:
 def encoded(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
     """``docs`` with the column ``token_ids``: the ids of each whole text, none for null."""
     def ids():
-        bpe = ByteBpe(folder)
+        bpe = ByteBpe(folder, TABLE_LEAF)
         return lambda value: (bpe.encode(value).astype(np.int32),)
 
     name = unused(docs, "token_ids")
@@ -109,7 +111,7 @@ def encoded(docs: DataFrame, text: str = "text", folder: str | None = None) -> D
 def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its tokens, and digests of the ids and of the decoded bytes."""
     def digests():
-        bpe = ByteBpe()
+        bpe = ByteBpe(leaf=TABLE_LEAF)
         numbers = np.array([str(i) for i in range(len(bpe._bytes))], object)
 
         def one(text: str) -> tuple[int, str, str]:
