@@ -135,6 +135,7 @@ def fingerprint_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = own.select(F.col("doc_id").alias("next_doc_id"), F.col("text_key").alias("next_text_key"), F.col("fingerprint").alias("next_fingerprint"))
     searched = F.col("doc_id") % 100 == 0
     near = within_radius(own.where(searched), own).where("query <> fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n"))
+    near = landed(near, "near_fingerprints")  # so that Spark can split the join where very many texts are equal
     rows = own.join(edited, keys).join(after, ["next_doc_id", "next_text_key"]).join(near, "fingerprint", "left")
     sha = F.concat(*(_as_text(F.col(f"d{at}")) for at in (1, 17, 33, 49)))
     return rows.select(
