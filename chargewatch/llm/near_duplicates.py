@@ -37,6 +37,9 @@ SKETCH = 48
 MISSED = 1e-6
 #: Documents, and bytes of their shingle sets, in one block of a long list.
 BLOCK_ROWS, BLOCK_BYTES = 512, 16 << 20
+#: So many bits for each listed document, and at most so many in all (128 MB), say which texts
+#: to read again. Beyond 67 million listed documents more others are read too.
+BITS, MOST_BITS = 16, 1 << 30
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -243,21 +246,36 @@ def blocks_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(pairs, ["value", "side", "block"]).select("meeting", "doc_id")
 
 
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for each hashed doc_id, packed into 64-bit words; their number is a power of two."""
+    size = min(1 << (max(BITS * ids.count(), 64) - 1).bit_length(), MOST_BITS)
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    words = ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits")).toArrow()
+    found = np.zeros(size >> 6, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
 def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Confirmed links (a, b), a > b, that join the documents of each list.
 
     ``docs`` gives the text of each listed document.
     """
+    lists = landed(lists.select("value", "doc_id"), "overlaps")
+    # with these bits the other texts are passed over where they are read, not moved to a join
+    bits = id_bits(lists.select("doc_id").distinct())
+    known = docs.sparkSession.sparkContext.broadcast(bits)
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_blocks(batch, 1):
+            cells = batch.column(2).to_numpy()
+            for part in text_blocks(batch.filter(pa.array((known.value[cells >> 6] >> (cells & 63) & 1) == 1)), 1):
                 sets = shingle_sets(part.column(1).to_pylist())
                 sizes, shingles = pa.array([s.nbytes for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), sizes, shingles], ["doc_id", "size", "shingles"])
 
-    lists = landed(lists.select("value", "doc_id"), "overlaps")
-    listed = docs.select("doc_id", F.col(text)).join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = landed(listed.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")
+    texts = docs.select("doc_id", F.col(text), F.pmod(F.xxhash64("doc_id"), F.lit(64 * len(bits))).alias("cell"))
+    sets = landed(texts.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")
     lists = lists.join(sets.select("doc_id", "size"), "doc_id")
     blocks = landed(lists.groupBy("value").agg(blocks_needed().alias("blocks")), "list_blocks")
     found = compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent)
