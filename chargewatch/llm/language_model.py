@@ -1,17 +1,17 @@
 """A class-based bigram language model, learnt from and applied to whole documents.
 
-A word's probability is that of its class after the context before it, times its own within
-the class. Exchange clustering moves words between classes as long as that makes the corpus
-likelier, in two steps. First the most frequent words are moved one at a time, by the counts
-of their pairs; their classes are the contexts. Then Spark counts in which contexts each word
-of the vocabulary occurs, and all words move at once to the class that explains theirs best,
-sweep after sweep. The vocabulary grows with the corpus: what is known of rare words is too
-much for any one machine and reaches the documents through a join.
+A word's probability is that of its class after the class of the word before it, times its
+own within the class. Exchange clustering moves words between classes as long as that makes
+the corpus likelier, in two steps. First the most frequent words are moved one at a time, by
+the counts of their pairs. Then Spark counts after which of these classes each word of the
+vocabulary occurs, and all words move at once to the class that explains theirs best, sweep
+after sweep. The vocabulary grows with the corpus: what is known of rare words is too much
+for any one machine and reaches the documents through a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from chargewatch.llm.common import is_share, landed, text_blocks
 from chargewatch.sources.tables import read_table
 
-#: Words whose classes are the contexts of all words, and the number of classes.
+#: Words that are moved one at a time, and the number of classes (fewer than 250).
 SEEDS, CLASSES = 1000, 32
 SWEEPS = 6
 #: Sweeps over the whole vocabulary.
@@ -41,6 +41,8 @@ FOLDS, HELD_OUT = 5, 1
 END = b"\n"
 #: The class of the end, which also stands before the first word.
 EDGE = 0
+#: Holds the place of a class that is still to be looked up.
+RARE = 255
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,17 +79,25 @@ def bigram_counts(docs: DataFrame, groups: dict[int, int], size: int) -> np.ndar
     known = np.array(sorted(groups), np.int64)
     numbers = np.array([groups[w] for w in known], np.int64)
 
+    def numbered(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in text_blocks(batch, 0):
+            codes, hashes, _ = tokens(part.column(0).to_pylist())
+            yield look_up(hashes, known, numbers, size - 1)[codes]
+
+    return _followers(docs.select("text"), numbered, size)
+
+
+def _followers(rows: DataFrame, numbered: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """How often each number below ``size`` follows each other one in the whole texts that ``numbered`` gives for a batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size * size, np.int64)
         for batch in batches:
-            for part in text_blocks(batch, 0):
-                codes, hashes, _ = tokens(part.column(0).to_pylist())
-                own = look_up(hashes, known, numbers, size - 1)[codes]
+            for own in numbered(batch):
                 found += np.bincount(np.concatenate([[EDGE], own[:-1]]) * size + own, minlength=size * size)
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["pair", "n"])
 
-    pairs = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size * size, np.int64)
     out[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     return out.reshape(size, size)
@@ -148,25 +158,30 @@ def exchange_classes(pairs: np.ndarray, fixed: int, classes: int = CLASSES, swee
 
 
 @dataclass
-class ClassModel:
-    """What every task needs to score texts; ``known`` has all words with n and class, for the join.
+class WordClasses:
+    """The class of every word; ``known`` has all words with n and class, for the join.
 
-    ``words`` are the frequent ones, sorted, with their counts, classes, and the contexts that
-    they give to the next word. ``steps`` holds log10 of each class after each context,
-    ``inside`` that of the sum over all words of a class.
+    ``words`` are the frequent ones, sorted, with their counts and classes, for every task.
+    ``inside`` holds log10 of the sum over all words of a class; the last class is that of
+    words seen too rarely or never.
     """
 
     words: np.ndarray
     n: np.ndarray
     classes: np.ndarray
-    contexts: np.ndarray
-    steps: np.ndarray
     inside: np.ndarray
     total: int
     distinct: int
     known: DataFrame
 
 
+@dataclass
+class ClassModel(WordClasses):
+    """What it takes to score texts; ``steps`` holds log10 of each class after each class."""
+
+    steps: np.ndarray
+
+
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """Words of ``counts`` that include the ``most`` most frequent ones, and few others.
 
@@ -246,8 +261,8 @@ def moved(words: DataFrame, table: np.ndarray) -> DataFrame:
     return words.mapInArrow(move, "word long, n long, class int")
 
 
-def fit(docs: DataFrame, seeds: int = SEEDS, classes: int = CLASSES, sweeps: int = WIDE_SWEEPS) -> ClassModel:
-    """Learn from all texts of ``docs``; nulls are documents without words."""
+def word_classes(docs: DataFrame, seeds: int = SEEDS, classes: int = CLASSES, sweeps: int = WIDE_SWEEPS) -> WordClasses:
+    """Put every word in the texts of ``docs`` into a class."""
     counts = landed(word_counts(docs), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = int(hash_array(np.array([END], object), categorize=False).view(np.int64)[0])
@@ -270,10 +285,9 @@ def fit(docs: DataFrame, seeds: int = SEEDS, classes: int = CLASSES, sweeps: int
     seen = context_counts(docs, words, contexts, classes + 2).groupBy("word").agg(
         F.sum("n").alias("n"), first.alias("class"), F.collect_list(F.struct("context", "n")).alias("seen"))
     seen = landed(seen, "word_contexts")
-    for _ in range(sweeps):
-        before, table = table, following_table(seen, table)
-    known = landed(moved(seen, before), "word_classes")
-    steps = table + 0.5
+    for _ in range(sweeps - 1):
+        table = following_table(seen, table)
+    known = landed(moved(seen, table), "word_classes")
     inside = np.zeros(rest + 1)
     for kind, n in known.groupBy("class").agg(F.sum(F.col("n") + 0.5)).collect():
         inside[kind] = n
@@ -282,52 +296,105 @@ def fit(docs: DataFrame, seeds: int = SEEDS, classes: int = CLASSES, sweeps: int
     held = known.join(F.broadcast(frequent), "word").toArrow()
     place = np.argsort(held["word"].to_numpy())
     n, kinds = (held[name].to_numpy()[place] for name in ("n", "class"))
-    return ClassModel(words, n, kinds, contexts, np.log10(steps / steps.sum(1, keepdims=True)), np.log10(np.maximum(inside, 0.5)), total, distinct, known)
+    return WordClasses(words, n, kinds, np.log10(np.maximum(inside, 0.5)), total, distinct, known)
 
 
-def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Per row: doc_id, n_tokens, n_known, base_score (single words) and score (the model), in log10.
+def classed_texts(docs: DataFrame, found: WordClasses) -> DataFrame:
+    """Per row: doc_id, n_tokens, n_known, ``logs`` (of the tokens' counts) and ``kinds``, a byte for each token's class.
 
-    Null and empty texts are only an end. Repeated and null ids are scored row by row.
+    Tasks know the classes of frequent words and leave a gap for every other; a join fills the gaps.
     """
-    words, n, classes, contexts = model.words, model.n, model.classes, model.contexts
-    other, rest = (size - 1 for size in model.steps.shape)
-    gain = model.steps - model.inside
+    words, n, classes, rest = found.words, found.n, found.classes, len(found.inside) - 1
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in text_blocks(batch, 1):
                 codes, hashes, starts = tokens(part.column(1).to_pylist())
-                now = look_up(hashes, words, classes, -1)[codes]
-                before = _before(look_up(hashes, words, contexts, other)[codes], starts)
-                rare = now < 0
-                log = np.where(rare, 0, np.log10(look_up(hashes, words, n, 0) + 0.5)[codes])
-                sums = lambda values: pa.array(np.add.reduceat(values, starts))
-                offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int32), starts))]).astype(np.int32)
-                missing = pa.StructArray.from_arrays([pa.array(hashes[codes[rare]]), pa.array(before[rare].astype(np.int32))], ["word", "before"])
+                kinds = look_up(hashes, words, classes, RARE).astype(np.uint8)[codes]
+                rare = kinds == RARE
+                logs = np.where(rare, 0, np.log10(look_up(hashes, words, n, 0) + 0.5)[codes])
+                gaps = np.add.reduceat(rare.astype(np.int32), starts)
+                missing = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *gaps]), pa.int32()), pa.array(hashes[codes[rare]]))
+                sizes = np.diff([*starts, len(codes)])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(part))), part.column(0), pa.array(np.diff([*starts, len(codes)])),
-                    sums((~rare).astype(np.int64)), sums(log), sums(np.where(rare, 0, gain[before, now])),
-                    pa.ListArray.from_arrays(pa.array(offsets), missing)],
-                    ["row", "doc_id", "n_tokens", "n_frequent", "logs", "steps", "rare"])
+                    pa.array(np.arange(row, row + len(part))), part.column(0), pa.array(sizes), pa.array(sizes - gaps),
+                    pa.array(np.add.reduceat(logs, starts)), _as_binary(kinds, starts), missing],
+                    ["row", "doc_id", "n_tokens", "n_frequent", "logs", "kinds", "rare"])
                 row += len(part)
 
-    columns = "row long, doc_id long, n_tokens long, n_frequent long, logs double, steps double, rare array<struct<word:long,before:int>>"
-    rows = landed(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, columns), "frequent_scores")
-    step = F.array(*map(F.lit, gain.ravel().tolist()))[F.col("before") * (rest + 1) + F.coalesce("class", F.lit(rest))]
-    rare = rows.select("row", F.inline("rare")).join(model.known, "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.sum(step).alias("rare_steps"))
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    each = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    return rows.drop("rare").join(rare, "row", "left").select(
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                kinds, starts = _from_binary(batch.column(4))
+                kinds[kinds == RARE] = batch.column(5).flatten().to_numpy() & 255
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], _as_binary(kinds, starts)], ["doc_id", "n_tokens", "n_known", "logs", "kinds"])
+
+    columns = "row long, doc_id long, n_tokens long, n_frequent long, logs double, kinds binary, rare array<long>"
+    rows = landed(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, columns), "frequent_classes")
+    rare = rows.select("row", F.posexplode("rare").alias("at", "word")).join(found.known, "word", "left")
+    # the place of a gap stands above the byte of its class, so that sorting puts classes in order
+    kind = F.shiftleft(F.col("at").cast("long"), 8) + F.coalesce("class", F.lit(rest))
+    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.sort_array(F.collect_list(kind)).alias("gaps"))
+    rows = rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (logs - F.col("n_tokens") * each).alias("base_score"), (logs + F.col("steps") + F.coalesce("rare_steps", F.lit(0.0))).alias("score"))
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"), "kinds", F.coalesce("gaps", F.array().cast("array<long>")).alias("gaps"))
+    return landed(rows.mapInArrow(fill, "doc_id long, n_tokens long, n_known long, logs double, kinds binary"), "classed_texts")
+
+
+def _as_binary(kinds: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One value for each text, with a byte for each of its tokens."""
+    offsets = np.array([*starts, len(kinds)], np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(kinds)])
+
+
+def _from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where texts start."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), np.uint8).copy(), np.cumsum([0, *map(len, values)])[:-1]
+
+
+def with_steps(found: WordClasses, texts: DataFrame) -> ClassModel:
+    """Add how likely each class follows each other one, by all tokens of ``texts`` from ``classed_texts``."""
+    size = len(found.inside)
+    steps = _followers(texts.select("kinds"), lambda batch: [_from_binary(batch.column(0))[0].astype(np.int64)] if len(batch) else [], size) + 0.5
+    return ClassModel(**vars(found), steps=np.log10(steps / steps.sum(1, keepdims=True)))
+
+
+def fit(docs: DataFrame, seeds: int = SEEDS, classes: int = CLASSES, sweeps: int = WIDE_SWEEPS) -> ClassModel:
+    """Learn from all texts of ``docs``; nulls are documents without words."""
+    found = word_classes(docs, seeds, classes, sweeps)
+    return with_steps(found, classed_texts(docs.select(F.lit(None).alias("doc_id"), "text"), found))
+
+
+def text_scores(texts: DataFrame, model: ClassModel) -> DataFrame:
+    """Score the rows of ``classed_texts``."""
+    gain, each = model.steps - model.inside, float(np.log10(model.total + 0.5 * (model.distinct + 1)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                kinds, starts = _from_binary(batch.column(4))
+                size, logs = batch.column(1).to_numpy(), batch.column(3).to_numpy()
+                steps = np.add.reduceat(gain[_before(kinds, starts), kinds], starts)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(logs - size * each), pa.array(logs + steps)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return texts.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+
+
+def scored(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Per row: doc_id, n_tokens, n_known, base_score (single words) and score (the model), in log10.
+
+    Null and empty texts are only an end. Repeated and null ids are scored row by row.
+    """
+    return text_scores(classed_texts(docs, model), model)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of those that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = is_share("doc_id", FOLDS, HELD_OUT)
-    model = fit(docs.where(~held_out))
-    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    found = word_classes(docs.where(~held_out))
+    texts = classed_texts(docs, found)
+    model = with_steps(found, texts.where(~held_out))
+    return text_scores(texts, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

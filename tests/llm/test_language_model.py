@@ -67,8 +67,9 @@ def test_model_scores_match_a_plain_model(spark, monkeypatch):
     nouns, verbs = (Counter(kinds[w] for w, n in counts.items() if w and w[0] == kind and n > 1) for kind in "nv")
     assert nouns.most_common(1)[0][0] != verbs.most_common(1)[0][0] and set(nouns) | set(verbs) == {1, 2}
     assert all(most.most_common(1)[0][1] >= 0.9 * most.total() for most in (nouns, verbs)) and nouns.total() > 80
-    held = dict(zip(model.words.tolist(), model.contexts.tolist(), strict=True))
-    context = lambda w: 0 if w is None else held.get(code(w), 4)
+    # the class before counts for every word, also for those that only the join knows
+    assert len(model.words) < len(counts)
+    context = lambda w: kinds.get(w, 3)
     pairs = Counter((context(before), kinds[w]) for text in texts for before, w in zip([None, *words(text)], words(text), strict=False))
     inside = [sum(n + 0.5 for w, n in counts.items() if kinds[w] == kind) + 0.5 * (kind == 3) for kind in range(4)]
     new = [*made_up(20, 2), "unseen n1 Unseen", "", None]
