@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from chargewatch.sources import bronze
 from chargewatch.sources.tables import read_table
 
 _GAPS = "array<struct<feed:string,first_day:date,last_day:date>>"
+_COUNTS = pa.schema({"feed": pa.string(), "path": pa.string(), "type": pa.string(), "records": pa.int64(), "first": pa.int64(), "last": pa.int64()})
 
 
 def empty_days(feeds: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -69,15 +72,27 @@ def typed_paths(record: dict) -> set[tuple[str, str]]:
     return found
 
 
+def path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For records as (feed, landed, record): one row for each path and type in a batch, however many records have it."""
+    for batch in batches:
+        records, first, last = Counter(), {}, {}
+        for feed, landed, record in zip(*batch.columns, strict=True):
+            feed, landed = feed.as_py(), landed.as_py()
+            for path in typed_paths(json.loads(record.as_py())):
+                key = (feed, *path)
+                records[key] += 1
+                if landed is not None:
+                    first[key], last[key] = min(landed, first.get(key, landed)), max(landed, last.get(key, landed))
+        rows = [(*key, n, first.get(key), last.get(key)) for key, n in records.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row, strict=True)) for row in rows], _COUNTS)
+
+
 def field_types(lines: DataFrame) -> DataFrame:
     """Per feed every path and type in its records, with how many have it and when they landed."""
-    @F.pandas_udf("array<struct<path:string,type:string>>")
-    def paths(records: pd.Series) -> pd.Series:
-        return records.map(lambda record: [{"path": path, "type": kind} for path, kind in typed_paths(json.loads(record))])
-
-    rows = bronze.records(lines).select(F.split("file_path", "/")[0].alias("feed"), "landed_at", paths(F.to_json("_v")).alias("paths"))
-    return rows.select("feed", "landed_at", F.inline("paths")).groupBy("feed", "path", "type").agg(
-        F.count("*").alias("records"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
+    rows = bronze.records(lines).select(F.split("file_path", "/")[0].alias("feed"), F.unix_micros("landed_at").alias("landed"), F.to_json("_v").alias("record"))
+    found = rows.mapInArrow(path_counts, "feed string, path string, type string, records long, first long, last long")
+    return found.groupBy("feed", "path", "type").agg(
+        F.sum("records").alias("records"), F.timestamp_micros(F.min("first")).alias("first_landed"), F.timestamp_micros(F.max("last")).alias("last_landed"))
 
 
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from chargewatch.sources import feed_audit
@@ -47,6 +48,13 @@ def test_paths_of_a_made_up_record():
         ("", "object"), (".", "string"), ("c.d", "number")}
 
 
+def test_a_task_passes_on_paths_not_records():
+    """Records made up for the test."""
+    records = pa.RecordBatch.from_pydict({"feed": ["a"] * 1000, "landed": [*range(999), None], "record": ['{"x": {"y": 1}}'] * 1000})
+    rows = [tuple(row.values()) for batch in feed_audit.path_counts(iter([records])) for row in batch.to_pylist()]
+    assert sorted(rows) == [("a", "x", "object", 1000, 0, 998), ("a", "x.y", "number", 1000, 0, 998)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_fields(spark, data_root, scale):
     found = {}
