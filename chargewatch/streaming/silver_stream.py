@@ -48,8 +48,11 @@ class NewestRows:
         return latest_per_key(rows, self.keys, self.order)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the newest rows of a micro-batch of lines as the partition of that batch."""
-        rows = self._newest(batch).withColumn("batch", F.lit(batch_id))
+        """Write the newest rows of a micro-batch of lines as the partition of that batch.
+
+        Lines are dealt out before they are parsed; otherwise one task would parse a whole landed file.
+        """
+        rows = self._newest(batch.repartition("file_path", "line_no")).withColumn("batch", F.lit(batch_id))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
         log.info("added batch %d to %s", batch_id, self.path)
 

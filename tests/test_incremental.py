@@ -214,3 +214,15 @@ def test_weather_response_with_nan_is_a_reading(spark):
     found = spark.createDataFrame([(1.0, 2.0, '{"main":{"temp":NaN},"name":"a,NaN"}')], "lat_round double, lon_round double, line string")
     row = feeds.tag_readings(found, RUN).first()
     assert row.fetched and json.loads(row.payload)["name"] == "a,NaN"
+
+
+def test_a_landed_file_is_parsed_by_many_tasks(spark, scratch_dir):
+    plans = []
+
+    def flatten(records):
+        plans.append(records._jdf.queryExecution().analyzed().toString())
+        return records.select("file_path", "line_no")
+
+    lines = spark.createDataFrame([("a", 1, None, "{}")], silver_stream.LINES_DDL).coalesce(1)
+    silver_stream.NewestRows(spark, f"{scratch_dir}/rows", flatten, ["line_no"], [F.col("file_path")], ["file_path", "line_no"]).add(lines, 0)
+    assert "RepartitionByExpression" in plans[0]
