@@ -288,6 +288,19 @@ def test_silent_connectors_are_found_while_files_land(spark, tables, scratch_dir
             assert got[-1] == due
 
 
+def test_silences_do_not_depend_on_the_order_of_files_in_a_batch(spark, scratch_dir):
+    """Made-up landings of a station, the last ones first, with one batch for all files of a run."""
+    hours, start = [0, 5, 6, 8, 13, 14, 20, 21, 40], dt.datetime(2024, 5, 1)
+    line = '{"ID": 1, "Connections": [{"ID": 11}]}'
+    for number, part in enumerate((hours[:5], hours[5:])):
+        for hour in reversed(part):
+            rows = [(f"{hour}.json", 1, start + dt.timedelta(hours=hour), line)]
+            spark.createDataFrame(rows, "file_path string, line_no int, landed_at timestamp, line string").write.parquet(f"{scratch_dir}/landed/{number}/{hour}")
+        found = stream_silent_connectors(spark, f"{scratch_dir}/landed", f"{scratch_dir}/work", start + dt.timedelta(hours=100), files_per_batch=None)
+    got = sorted(tuple((time - start) // dt.timedelta(hours=1) for time in row[2:]) for row in found.collect())
+    assert got == silent(hours, 100) == [(14, 19), (21, 27), (40, 59)]
+
+
 def test_rate_shifts_are_the_likeliest_of_all_days(spark):
     """Made-up outages: a zone that gets worse, one that gets better, a steady one and a single outage."""
     first, length = dt.date(2024, 3, 1), 60
