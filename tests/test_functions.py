@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import DEFAULT_TIERS, GUIDE_TIERS
 from chargewatch.functions import columns as C
+from chargewatch.session import prepare
 
 
 def one(spark, expr_col, value, ddl):
@@ -77,3 +78,9 @@ def test_mean_half_up_is_exact(spark):
     assert rows.agg(C.mean_half_up("x")).first()[0] == 0.9
     small = lambda *values: spark.createDataFrame([(v,) for v in values], "x double").agg(C.mean_half_up("x")).first()[0]
     assert (small(0.25), small(-0.25), small(1.0, 2.1), small(None), small(0.1, 0.2)) == (0.3, -0.3, 1.6, None, 0.2)
+
+
+def test_shuffled_rows_are_dealt_out_in_small_parts(spark):
+    """Repeated text takes many times its shuffled size in memory, so a task must not get too much of it."""
+    prepare(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
