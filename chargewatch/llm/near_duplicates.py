@@ -5,8 +5,9 @@ the documents that keep the same value generate overlaps, the two sketches of a
 estimate its similarity, and the full shingle sets confirm it. Links then spread the
 smallest document id through each connected group.
 
-Equal shingle sets are handled as one document, so any number of copies costs one. A long
-list is compared in blocks, each with the next one, which joins the many texts of one kind.
+Equal shingle sets are handled as one document, so any number of copies costs one. Each
+document first takes part in its longest list only; other lists then count where they still
+hold documents that aren't joined. A long list is compared in blocks, each with the next one, which joins the many texts of one kind.
 Only documents that are still apart after that meet in the remaining pairs of blocks, so
 the work on a list of similar texts grows with its length, not with its pairs.
 """
@@ -246,6 +247,21 @@ def blocks_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(pairs, ["value", "side", "block"]).select("meeting", "doc_id")
 
 
+def joined_first(lists: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, component_id) of documents that are joined when each takes part in its longest list only."""
+    longest = lists.join(landed(lists.groupBy("value").agg(F.count("*").alias("n")), "list_lengths"), "value")
+    own = landed(longest.groupBy("doc_id", "size").agg(F.max(F.struct("n", "value")).alias("at")).select("at.value", "doc_id", "size"), "longest_lists")
+    blocks = landed(own.groupBy("value").agg(blocks_needed().alias("blocks")).where(F.count("*") > 1), "longest_blocks")
+    return components(compared(neighbouring_blocks(own.join(blocks, "value")), sets, percent))
+
+
+def lists_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``value`` of each list whose documents aren't all joined in ``groups`` yet."""
+    root = F.coalesce("component_id", "doc_id")
+    rows = lists.join(groups, "doc_id", "left").groupBy("value").agg(F.min(root).alias("low"), F.max(root).alias("high"))
+    return landed(rows.where("low < high").select("value"), "lists_apart")
+
+
 def id_bits(ids: DataFrame) -> np.ndarray:
     """A bit for each hashed doc_id, packed into 64-bit words; their number is a power of two."""
     size = min(1 << (max(BITS * ids.count(), 64) - 1).bit_length(), MOST_BITS)
@@ -276,9 +292,11 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int =
 
     texts = docs.select("doc_id", F.col(text), F.pmod(F.xxhash64("doc_id"), F.lit(64 * len(bits))).alias("cell"))
     sets = landed(texts.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")
-    lists = lists.join(sets.select("doc_id", "size"), "doc_id")
+    lists = landed(lists.join(sets.select("doc_id", "size"), "doc_id"), "sized_lists")
+    near = joined_first(lists, sets, percent)
+    lists = lists.join(lists_apart(lists, near), "value", "left_semi")
     blocks = landed(lists.groupBy("value").agg(blocks_needed().alias("blocks")), "list_blocks")
-    found = compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent)
+    found = near.toDF("a", "b").union(compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent))
     # up to three blocks have all met
     long = blocks.where("blocks > 3").select("value")
     if long.isEmpty():

@@ -130,3 +130,9 @@ def test_overlaps_in_column_blocks():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 90, 40)) for _ in range(7)]
     assert nd.overlaps(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
+def test_lists_of_joined_documents_are_not_compared_again(spark):
+    lists = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3), (3, 4), (3, 5)], "value long, doc_id long")
+    joined = spark.createDataFrame([(2, 1), (5, 4)], "doc_id long, component_id long")
+    assert [row.value for row in nd.lists_apart(lists, joined).collect()] == [2]
