@@ -5,11 +5,12 @@ the documents that keep the same value generate overlaps, the two sketches of a
 estimate its similarity, and the full shingle sets confirm it. Links then spread the
 smallest document id through each connected group.
 
-Equal shingle sets are handled as one document, so any number of copies costs one. Each
-document first takes part in its longest list only; other lists then count where they still
-hold documents that aren't joined. A long list is compared in blocks, each with the next one, which joins the many texts of one kind.
-Only documents that are still apart after that meet in the remaining pairs of blocks, so
-the work on a list of similar texts grows with its length, not with its pairs.
+Equal shingle sets are handled as one document, so any number of copies costs one. Similar
+texts share many values, so their lists hold mostly the same documents; such lists are
+merged, and two documents meet once instead of once for each value. A long list is compared
+in blocks, each with the next one, which joins the many texts of one kind. Only documents
+that are still apart after that meet in the remaining pairs of blocks, so the work on a list
+of similar texts grows with its length, not with its pairs.
 """
 
 from __future__ import annotations
@@ -119,6 +120,22 @@ def overlap_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return rarest.join(landed(lists, "overlap_lists"), "value")
 
 
+def merged_lists(lists: DataFrame) -> DataFrame:
+    """(value, doc_id): ``lists`` with those put together that hold mostly the same documents.
+
+    A list joins the longest list of its documents if that is the same one for more than half of
+    them. All documents of a list stay together, so none of its pairs is lost. Lists under a
+    quarter of that length stay alone: their other documents would meet too many.
+    """
+    lists = landed(lists.select("value", "doc_id"), "overlaps")
+    lengths = landed(lists.groupBy("value").agg(F.count("*").alias("n")), "list_lengths")
+    sized = lists.join(lengths, "value")
+    longest = landed(sized.groupBy("doc_id").agg(F.max(F.struct("n", "value")).alias("longest")), "longest_lists")
+    into = (sized.join(longest, "doc_id").groupBy("value", "n", "longest").agg(F.count("*").alias("inside"))
+            .where("2 * inside > n and 4 * n >= longest.n").select("value", F.col("longest.value").alias("into")))
+    return lists.join(landed(into, "merged_lists"), "value", "left").select(F.coalesce("into", "value").alias("value"), "doc_id").distinct()
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each pair of sets."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -247,14 +264,6 @@ def blocks_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(pairs, ["value", "side", "block"]).select("meeting", "doc_id")
 
 
-def joined_first(lists: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, component_id) of documents that are joined when each takes part in its longest list only."""
-    longest = lists.join(landed(lists.groupBy("value").agg(F.count("*").alias("n")), "list_lengths"), "value")
-    own = landed(longest.groupBy("doc_id", "size").agg(F.max(F.struct("n", "value")).alias("at")).select("at.value", "doc_id", "size"), "longest_lists")
-    blocks = landed(own.groupBy("value").agg(blocks_needed().alias("blocks")).where(F.count("*") > 1), "longest_blocks")
-    return components(compared(neighbouring_blocks(own.join(blocks, "value")), sets, percent))
-
-
 def lists_apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``value`` of each list whose documents aren't all joined in ``groups`` yet."""
     root = F.coalesce("component_id", "doc_id")
@@ -277,7 +286,7 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int =
 
     ``docs`` gives the text of each listed document.
     """
-    lists = landed(lists.select("value", "doc_id"), "overlaps")
+    lists = landed(lists.select("value", "doc_id"), "listed")
     # with these bits the other texts are passed over where they are read, not moved to a join
     bits = id_bits(lists.select("doc_id").distinct())
     known = docs.sparkSession.sparkContext.broadcast(bits)
@@ -293,16 +302,15 @@ def links(lists: DataFrame, docs: DataFrame, text: str = "text", percent: int =
     texts = docs.select("doc_id", F.col(text), F.pmod(F.xxhash64("doc_id"), F.lit(64 * len(bits))).alias("cell"))
     sets = landed(texts.mapInArrow(full, "doc_id long, size long, shingles binary"), "listed_sets")
     lists = landed(lists.join(sets.select("doc_id", "size"), "doc_id"), "sized_lists")
-    near = joined_first(lists, sets, percent)
-    lists = lists.join(lists_apart(lists, near), "value", "left_semi")
     blocks = landed(lists.groupBy("value").agg(blocks_needed().alias("blocks")), "list_blocks")
-    found = near.toDF("a", "b").union(compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent))
+    found = compared(neighbouring_blocks(lists.join(blocks, "value")), sets, percent)
     # up to three blocks have all met
     long = blocks.where("blocks > 3").select("value")
     if long.isEmpty():
         return found
     joined = components(found)
-    apart = blocks_apart(lists.join(long, "value", "left_semi"), joined)
+    lists = lists.join(long, "value", "left_semi")
+    apart = blocks_apart(lists.join(lists_apart(lists, joined), "value", "left_semi"), joined)
     return joined.toDF("a", "b").union(compared(apart, sets, percent))
 
 
@@ -342,7 +350,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     unclear = landed(shared.where("low <> high").select("doc_id", F.lit(True).alias("unclear")), "shared_ids")
     usable = signed.where("doc_id is not null and n_shingles > 0").join(unclear, "doc_id", "left_anti")
     sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
-    found = components(links(overlap_lists(sets, percent), docs, percent=percent))
+    found = components(links(merged_lists(overlap_lists(sets, percent)), docs, percent=percent))
     sets = sets.select("set_key", F.col("doc_id").alias("first_id")).join(found.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     # stored, so that Spark can split the join where one set has very many copies
     groups = landed(sets.select("set_key", F.coalesce("component_id", "first_id").alias("component_id")), "set_groups")

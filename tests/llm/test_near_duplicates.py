@@ -136,3 +136,16 @@ def test_lists_of_joined_documents_are_not_compared_again(spark):
     lists = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 3), (3, 4), (3, 5)], "value long, doc_id long")
     joined = spark.createDataFrame([(2, 1), (5, 4)], "doc_id long, component_id long")
     assert [row.value for row in nd.lists_apart(lists, joined).collect()] == [2]
+
+
+def test_lists_of_the_same_documents_are_merged(spark):
+    """Documents of a list stay together, and similar texts don't meet again for each value that they share."""
+    rng = random.Random(6)
+    lists = {value: rng.sample(range(200), 160) for value in range(20)} | {20: [0, 500], 21: list(range(300, 340)), 22: [5, *range(320, 340)]}
+    frame = spark.createDataFrame([(value, doc) for value, docs in lists.items() for doc in docs], "value long, doc_id long")
+    merged = {}
+    for value, doc in nd.merged_lists(frame).collect():
+        merged.setdefault(value, []).append(doc)
+    assert all(any(set(docs) <= set(found) for found in merged.values()) for docs in lists.values())
+    assert sum(map(len, merged.values())) < 700 < sum(map(len, lists.values()))
+    assert sorted([0, 500]) in map(sorted, merged.values())
