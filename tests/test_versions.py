@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargewatch import schemas
 from chargewatch.plans import backfill, silver, versions
-from chargewatch.sources import json_load, reconciliation
+from chargewatch.sources import bronze, json_load, reconciliation
 from chargewatch.streaming import alerts
 from tests.test_small_tables import STATIONS, UTC, rows, unordered
 
@@ -117,3 +117,15 @@ def test_json_records_load_or_are_rejected(spark, scratch_dir):
     assert wrong.pop((3, "operator_id"))[1] == bad
     assert wrong == {(2, "status_type_id"): ("50.7", bad), (2, "power_kw"): ("unknown", bad), (2, "title"): ("5.5", bad), (2, "postcode"): ("x" * 21, "value too long"),
                      (2, "is_recently_verified"): ("1.5", bad), (2, "operator_id"): (" 5", bad), (4, "power_kw"): ("7.2d", bad)}
+
+
+def test_long_whole_numbers_load_exactly(spark, scratch_dir):
+    lines = spark.createDataFrame([('{"station_id":9007199254740993.0,"operator_id":7.0}',), ('{"station_id":9007199254740993.5}',)], "value string")
+    loaded = json_load.load_json(lines, f"{scratch_dir}/table", f"{scratch_dir}/rejects")
+    assert unordered(loaded, "station_id", "operator_id") == [(9007199254740993, 7)]
+
+
+def test_records_can_be_read_as_chosen_fields(spark):
+    lines = spark.createDataFrame([("f", i, at(1), line) for i, line in enumerate(['{"ID":1,"Level":{"ID":2,"x":3},"y":4}', '{"ID":"5","Level":6}', "[7]", '{"ID":8} {}'])], LINE_DDL)
+    found = bronze.records(lines, to="struct<ID: variant, Level: struct<ID: variant>>")
+    assert unordered(found.select(F.to_json("_v.ID").alias("id"), F.to_json("_v.Level.ID").alias("level")), "id", "level") == [('"5"', None), ("1", "2")]
